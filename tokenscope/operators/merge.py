@@ -66,8 +66,9 @@ def new_usage(existing: DataFrame, incoming: DataFrame, order: Column,
     return fresh.select(*[F.col(c) if c in key else F.col(f"r.{c}").alias(c) for c in USAGE_COLUMNS])
 
 
-def append_usage(existing: DataFrame, incoming: DataFrame, order: Column = F.col("offer_seq")) -> DataFrame:
-    """Next usage table: stored rows unchanged plus the first offer of each unstored key."""
+def append_usage(existing: DataFrame, incoming: DataFrame, order: Column | None = None) -> DataFrame:
+    """Next usage table: stored rows unchanged plus the first offer (by ``offer_seq``) of each unstored key."""
+    order = F.col("offer_seq") if order is None else order
     return existing.select(*USAGE_COLUMNS).unionByName(new_usage(existing, incoming, order))
 
 
@@ -80,4 +81,4 @@ def replace_quotas(existing: DataFrame, incoming: DataFrame, order: Column) -> D
         F.max_by(F.struct(*[c for c in QUOTA_COLUMNS if c not in QUOTA_KEY]), F.col("_o")).alias("r"))
     fresh = latest.select(*[F.col(c) if c in QUOTA_KEY else F.col(f"r.{c}").alias(c) for c in QUOTA_COLUMNS])
     kept = existing.select(*QUOTA_COLUMNS).join(fresh.select(*QUOTA_KEY), list(QUOTA_KEY), "left_anti")
-    return kept.unionByName(fresh)
+    return kept.select(*QUOTA_COLUMNS).unionByName(fresh)
