@@ -52,6 +52,19 @@ def is_json_document(path: Column) -> Column:
     return path.endswith(".json")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread input that arrives in fewer partitions than the cluster has cores.
+
+    Parsing JSON is CPU-bound and runs per partition. A small table in one Parquet
+    row group would be parsed by one task; here it is split round-robin first. Large
+    inputs already have many partitions and are left as they are (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def parsed_lines(lines: DataFrame) -> DataFrame:
     """Lines with their Variant ``v`` and flags.
 
@@ -59,7 +72,7 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
     JSON object (checked on the text, which is cheaper than inspecting the Variant).
     """
     v = parse_json(F.col("line"))
-    return lines.withColumn("v", v).withColumns({
+    return spread(lines).withColumn("v", v).withColumns({
         "blank": ~not_blank(F.col("line")),
         "failed": not_blank(F.col("line")) & F.col("v").isNull(),
         "is_obj": F.col("v").isNotNull() & F.col("line").rlike(r"^\s*\{"),

@@ -93,7 +93,7 @@ def load_logs(spark: SparkSession, folder: str, out_dir: str, full: bool = False
     incoming = []
     for p in providers:
         try:
-            parsed = ingest.parse_logs(session_lines, t.file_lines, (p,), as_of)
+            parsed = ingest.parse_logs(session_lines, t.file_lines, (p,), as_of, persist=True)
             attached = ingest.attach_sessions(parsed.usage, parsed.sessions, load_time)
             segment = f"{out_dir}/token_usage_{p}"
             ingest.new_usage_rows(stored_usage, attached).write.parquet(segment)
@@ -103,6 +103,7 @@ def load_logs(spark: SparkSession, folder: str, out_dir: str, full: bool = False
             incoming.append(spark.read.parquet(f"{out_dir}/incoming_sessions/provider={p}"))
             result.providers_ok.append(p)
             result.usage_paths.append(segment)
+            parsed.release()
         except Exception as exc:  # one provider's failure is reported, the others go on
             result.providers_failed[p] = f"{type(exc).__name__}: {exc}"[:500]
     # Sessions next: stored sessions upserted with this load's parsed sessions.

@@ -21,6 +21,9 @@ SESSION_CONF = {
     # A JSON object with a repeated key is valid input; the last value wins.
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.ui.enabled": "false",
+    # Jobs build large column expressions; recording the Python call site of every
+    # column function for error messages makes planning several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
