@@ -46,8 +46,9 @@ def test_disabled_provider_is_skipped(spark, data_root):
     disabled = [r.provider_id for r in settings.where(~F.col("enabled")).collect()]
     out = tempfile.mkdtemp(prefix="load-")
     result = loads.load_logs(spark, folder, f"{out}/1", full=True)
-    new = [p for p in result.usage_paths if "token_usage_" in p]
-    assert not any(p.endswith(f"token_usage_{d}") for d in disabled for p in new)
+    new = spark.read.parquet(*[p for p in result.usage_paths if "token_usage_" in p])
+    assert new.where(F.col("provider_id").isin(*disabled)).count() == 0
+    assert not set(disabled) & set(result.providers_ok)
 
 
 def test_retention_conserves_samples_and_runs_once(spark, data_root):

@@ -85,39 +85,53 @@ def load_logs(spark: SparkSession, folder: str, out_dir: str, full: bool = False
     listing = t.log_files
     providers = enabled_providers(t.provider_settings)
     reread = manifest.changed_files(listing, marks, full).where(F.col("provider_id").isin(*providers))
-    files = bounded_broadcast(reread.select("source_file"), MAX_BROADCAST_FILES)
-    session_lines = logs.find_log_files(t.file_lines).join(files, "source_file", "left_semi")
+    to_read = bounded_broadcast(reread.select("source_file"), MAX_BROADCAST_FILES)
+    session_lines = logs.find_log_files(t.file_lines).join(to_read, "source_file", "left_semi")
 
     result = LoadResult([*usage_paths], f"{out_dir}/agent_sessions", f"{out_dir}/file_marks",
-                        f"{out_dir}/parse_failures", f"{out_dir}/sync_runs")
-    incoming = []
-    for p in providers:
+                        f"{out_dir}/files", f"{out_dir}/sync_runs")
+
+    def load(group: tuple[str, ...], tag: str) -> tuple[str, str]:
+        """Parse and write one group of providers: per-file rows first, then new usage."""
+        parsed = ingest.parse_logs(session_lines, t.file_lines, group, as_of, persist=True)
         try:
-            parsed = ingest.parse_logs(session_lines, t.file_lines, (p,), as_of, persist=True)
+            files_path, segment = f"{result.failures_path}/{tag}", f"{out_dir}/token_usage_{tag}"
+            parsed.files.write.parquet(files_path)
             attached = ingest.attach_sessions(parsed.usage, parsed.sessions, load_time)
-            segment = f"{out_dir}/token_usage_{p}"
             ingest.new_usage_rows(stored_usage, attached).write.parquet(segment)
-            parsed.failures.write.parquet(f"{result.failures_path}/provider={p}")
-            sess = ingest.incoming_sessions(parsed.sessions)
-            sess.write.parquet(f"{out_dir}/incoming_sessions/provider={p}")
-            incoming.append(spark.read.parquet(f"{out_dir}/incoming_sessions/provider={p}"))
-            result.providers_ok.append(p)
-            result.usage_paths.append(segment)
+            return files_path, segment
+        finally:
             parsed.release()
-        except Exception as exc:  # one provider's failure is reported, the others go on
-            result.providers_failed[p] = f"{type(exc).__name__}: {exc}"[:500]
+
+    files_paths = []
+    try:
+        # Normally all enabled providers are loaded in one pass.
+        files_path, segment = load(tuple(providers), "all")
+        files_paths.append(files_path)
+        result.usage_paths.append(segment)
+        result.providers_ok.extend(providers)
+    except Exception:
+        # A failure is isolated by loading each provider on its own; the others go on.
+        for p in providers:
+            try:
+                files_path, segment = load((p,), p)
+                files_paths.append(files_path)
+                result.usage_paths.append(segment)
+                result.providers_ok.append(p)
+            except Exception as exc:
+                result.providers_failed[p] = f"{type(exc).__name__}: {exc}"[:500]
+    files = spark.read.parquet(*files_paths) if files_paths else None
     # Sessions next: stored sessions upserted with this load's parsed sessions.
-    if incoming:
-        inc = incoming[0]
-        for extra in incoming[1:]:
-            inc = inc.unionByName(extra)
-        merge.upsert_sessions(stored_sessions, inc, F.col("source_file")).write.parquet(result.sessions_path)
+    if files is not None:
+        incoming = ingest.incoming_sessions(files.where(F.col("is_session")).select(*ingest.PARSED_SESSIONS))
+        merge.upsert_sessions(stored_sessions, incoming, F.col("source_file")).write.parquet(result.sessions_path)
     else:
         stored_sessions.select(*SESSION_COLUMNS).write.parquet(result.sessions_path)
     # Marks last: files of providers that failed keep their stored marks.
     ok_reread = reread.where(F.col("provider_id").isin(*result.providers_ok)) if result.providers_ok else reread.limit(0)
     listed_ok = listing.where(~F.col("provider_id").isin(*result.providers_failed)) if result.providers_failed else listing
-    next_marks = manifest.next_manifest(listed_ok, marks, logs.find_log_files(t.file_lines), ok_reread)
+    times = files.select("source_file", "last_event_ts") if files is not None else None
+    next_marks = manifest.next_manifest(listed_ok, marks, logs.find_log_files(t.file_lines), ok_reread, times)
     if result.providers_failed:
         kept = marks.where(F.col("provider_id").isin(*result.providers_failed)).select(*manifest.MARK_COLUMNS)
         next_marks = next_marks.unionByName(kept)
@@ -126,13 +140,17 @@ def load_logs(spark: SparkSession, folder: str, out_dir: str, full: bool = False
     return result
 
 
+def _file_tags(result: LoadResult) -> list[str]:
+    return [p.rsplit("token_usage_", 1)[1] for p in result.usage_paths if "/token_usage_" in p]
+
+
 def _write_runs(spark: SparkSession, result: LoadResult, when: dt.datetime, operation: str) -> None:
     rows = [(p, operation, when, True, None) for p in result.providers_ok]
     rows += [(p, operation, when, False, err) for p, err in result.providers_failed.items()]
     runs = spark.createDataFrame(rows, "provider_id string, operation string, ts timestamp, ok boolean, error string")
     if result.providers_ok and operation == "sync":
-        failures = spark.read.parquet(result.failures_path).groupBy(F.col("provider").alias("provider_id")).agg(
-            F.sum("parse_failures").alias("parse_failures"))
+        failures = spark.read.parquet(*[f"{result.failures_path}/{tag}" for tag in _file_tags(result)]) \
+            .groupBy("provider_id").agg(F.sum("parse_failures").alias("parse_failures"))
         runs = runs.join(failures, "provider_id", "left")
     else:
         runs = runs.withColumn("parse_failures", F.lit(None).cast("long"))

@@ -293,6 +293,37 @@ SELECT g.account_id, g.provider_id, p.enabled, g.last_sync_ok, CAST(g.sync_failu
 FROM g LEFT JOIN provider_settings p USING (provider_id)"""
 
 
+def _raw_counter(field: str) -> str:
+    """A counter re-read from raw JSON like a SQL integer cast; null when missing or not JSON."""
+    path = f"'$.{field}'"
+    t = f"(CASE WHEN json_valid(raw_data) THEN json_type(raw_data, {path}) END)"
+    text = f"json_extract_string(raw_data, {path})"
+    return f"""(CASE WHEN {t} IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN TRY_CAST(trunc(CAST({text} AS DOUBLE)) AS BIGINT)
+             WHEN {t} = 'BOOLEAN' THEN CASE WHEN {text} = 'true' THEN 1 ELSE 0 END
+             WHEN {t} = 'VARCHAR' THEN coalesce(TRY_CAST(nullif(regexp_extract({text}, '^\\s*([+-]?[0-9]+)', 1), '') AS BIGINT), 0)
+             WHEN {t} IN ('OBJECT', 'ARRAY') THEN 0 END)"""
+
+
+def _restore(source: str) -> str:
+    return f"""WITH s AS ({source}),
+r AS (SELECT * REPLACE (
+        CASE WHEN provider_id = 'claude' THEN coalesce({_raw_counter('input_tokens')}, input_tokens)
+             ELSE input_tokens END AS input_tokens,
+        CASE WHEN provider_id = 'claude' THEN coalesce({_raw_counter('reasoning_tokens')}, 0)
+             ELSE reasoning_tokens END AS reasoning_tokens,
+        CASE WHEN provider_id = 'claude' THEN coalesce({_raw_counter('thoughts_tokens')}, 0)
+             ELSE thoughts_tokens END AS thoughts_tokens) FROM s)
+SELECT * REPLACE (CASE WHEN provider_id = 'claude' THEN input_tokens + output_tokens + cached_tokens
+                       + reasoning_tokens + thoughts_tokens + tool_tokens ELSE total_tokens END AS total_tokens)
+FROM r"""
+
+
+RESTORE_FROM_RAW_SQL = _restore("SELECT * FROM token_usage")
+USAGE_BACKFILL_SQL = _restore(
+    "SELECT * REPLACE (input_tokens + output_tokens + cached_tokens + reasoning_tokens + thoughts_tokens"
+    " + tool_tokens AS total_tokens) FROM (" + REPAIR_CACHED_INPUT_SQL + ")")
+
+
 def reference_sql() -> dict[str, str]:
     """Query name to reference SQL."""
     return {
@@ -326,6 +357,8 @@ def reference_sql() -> dict[str, str]:
         "quota_retention": QUOTA_RETENTION_SQL,
         "repair_cached_input": REPAIR_CACHED_INPUT_SQL,
         "recompute_totals": RECOMPUTE_TOTALS_SQL,
+        "restore_from_raw": RESTORE_FROM_RAW_SQL,
+        "usage_backfill": USAGE_BACKFILL_SQL,
         "append_usage": APPEND_USAGE_SQL,
         "source_health": SOURCE_HEALTH_SQL,
     }
