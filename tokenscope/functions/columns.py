@@ -43,49 +43,122 @@ def strip(text: Column) -> Column:
 
 
 # ---------------------------------------------------------------- JSON (Variant)
+#
+# The readers below take the Variant either as a Column or as SQL text naming it
+# (a column name, or a lambda variable inside ``transform``). Given text they build
+# one SQL expression, which costs one call to the JVM however large the rule is.
+
+_NUMBER_TYPES = "('BIGINT', 'INT', 'SMALLINT', 'TINYINT', 'DOUBLE', 'FLOAT')"
+
 
 def parse_json(line: Column) -> Column:
     """Tolerant JSON parse into a Variant; malformed text gives null."""
     return F.try_parse_json(line)
 
 
-def vget(v: Column, path: str, typ: str) -> Column:
+def _q(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def vget_sql(v: str, path: str, typ: str) -> str:
+    return f"try_variant_get({v}, {_q(path)}, {_q(typ)})"
+
+
+def vtype_sql(v: str, path: str = "$") -> str:
+    return f"schema_of_variant({vget_sql(v, path, 'variant')})"
+
+
+def is_object_sql(v: str, path: str = "$") -> str:
+    return f"coalesce(startswith({vtype_sql(v, path)}, 'OBJECT'), false)"
+
+
+def json_string_sql(v: str, path: str) -> str:
+    return f"(CASE WHEN {vtype_sql(v, path)} = 'STRING' THEN {vget_sql(v, path, 'string')} END)"
+
+
+def nonempty_string_sql(v: str, path: str, trim: bool = False) -> str:
+    s = json_string_sql(v, path)
+    if trim:
+        s = f"regexp_replace({s}, r'^(?U)\\s+|(?U)\\s+$', '')"
+    return f"nullif({s}, '')"
+
+
+def truthy_text_sql(v: str, path: str) -> str:
+    t, s, d = vtype_sql(v, path), vget_sql(v, path, "string"), vget_sql(v, path, "double")
+    falsy = (f"({t} IS NULL OR {t} = 'VOID' OR ({t} = 'STRING' AND {s} = '') OR ({t} = 'BOOLEAN' AND {s} = 'false')"
+             f" OR (({t} IN {_NUMBER_TYPES} OR startswith({t}, 'DECIMAL')) AND {d} = 0)"
+             f" OR (startswith({t}, 'OBJECT') AND coalesce(size({vget_sql(v, path, 'map<string,variant>')}), 0) = 0)"
+             f" OR (startswith({t}, 'ARRAY') AND coalesce(size({vget_sql(v, path, 'array<variant>')}), 0) = 0))")
+    return f"(CASE WHEN NOT {falsy} THEN {s} END)"
+
+
+def is_number_sql(v: str, path: str) -> str:
+    t = vtype_sql(v, path)
+    return f"({t} IN {_NUMBER_TYPES} OR coalesce(startswith({t}, 'DECIMAL'), false))"
+
+
+def number_as_long_sql(v: str, path: str) -> str:
+    return f"(CASE WHEN {is_number_sql(v, path)} THEN {vget_sql(v, path, 'bigint')} END)"
+
+
+def int_or_text_as_long_sql(v: str, path: str) -> str:
+    return (f"(CASE WHEN {is_number_sql(v, path)} THEN {vget_sql(v, path, 'bigint')}"
+            f" WHEN {vtype_sql(v, path)} = 'STRING' AND {vget_sql(v, path, 'string')} RLIKE r'{INTEGRAL_TEXT}'"
+            f" THEN {vget_sql(v, path, 'bigint')} END)")
+
+
+def counter_sql(v: str, path: str) -> str:
+    return f"greatest(CAST(0 AS BIGINT), coalesce({int_or_text_as_long_sql(v, path)}, CAST(0 AS BIGINT)))"
+
+
+def vget(v, path: str, typ: str) -> Column:
+    if isinstance(v, str):
+        return F.expr(vget_sql(v, path, typ))
     return F.try_variant_get(v, path, typ)
 
 
-def vtype(v: Column, path: str = "$") -> Column:
+def vtype(v, path: str = "$") -> Column:
     """Variant type name at ``path`` (``OBJECT<...>``, ``STRING``, ``BIGINT``...), null if missing."""
+    if isinstance(v, str):
+        return F.expr(vtype_sql(v, path))
     return F.schema_of_variant(vget(v, path, "variant"))
 
 
-def is_object(v: Column, path: str = "$") -> Column:
+def is_object(v, path: str = "$") -> Column:
+    if isinstance(v, str):
+        return F.expr(is_object_sql(v, path))
     return F.coalesce(vtype(v, path).startswith("OBJECT"), F.lit(False))
 
 
-def is_array(v: Column, path: str = "$") -> Column:
+def is_array(v, path: str = "$") -> Column:
     return F.coalesce(vtype(v, path).startswith("ARRAY"), F.lit(False))
 
 
-def json_string(v: Column, path: str) -> Column:
+def json_string(v, path: str) -> Column:
     """The value at ``path`` when it is a JSON string, else null."""
+    if isinstance(v, str):
+        return F.expr(json_string_sql(v, path))
     return F.when(vtype(v, path) == "STRING", vget(v, path, "string"))
 
 
-def nonempty_string(v: Column, path: str, trim: bool = False) -> Column:
+def nonempty_string(v, path: str, trim: bool = False) -> Column:
     """A JSON string value that is not empty (after trimming when asked), else null."""
+    if isinstance(v, str):
+        return F.expr(nonempty_string_sql(v, path, trim))
     s = json_string(v, path)
     if trim:
         s = strip(s)
-        return F.when(s != "", s)
     return F.when(s != "", s)
 
 
-def truthy_text(v: Column, path: str) -> Column:
+def truthy_text(v, path: str) -> Column:
     """A value Python would treat as true, rendered as text (strings as they are).
 
     Used where a field of any JSON type is turned into text when it is present and
     not empty, zero, false or null.
     """
+    if isinstance(v, str):
+        return F.expr(truthy_text_sql(v, path))
     t = vtype(v, path)
     s = vget(v, path, "string")
     falsy = (
@@ -99,18 +172,24 @@ def truthy_text(v: Column, path: str) -> Column:
     return F.when(~falsy, s)
 
 
-def is_number(v: Column, path: str) -> Column:
+def is_number(v, path: str) -> Column:
+    if isinstance(v, str):
+        return F.expr(is_number_sql(v, path))
     t = vtype(v, path)
     return t.isin(*_INTEGRAL_TYPES, *_FRACTIONAL_TYPES) | F.coalesce(t.startswith("DECIMAL"), F.lit(False))
 
 
-def number_as_long(v: Column, path: str) -> Column:
+def number_as_long(v, path: str) -> Column:
     """A JSON number truncated toward zero; anything else null."""
+    if isinstance(v, str):
+        return F.expr(number_as_long_sql(v, path))
     return F.when(is_number(v, path), vget(v, path, "long"))
 
 
-def int_or_text_as_long(v: Column, path: str) -> Column:
+def int_or_text_as_long(v, path: str) -> Column:
     """Integers and integral text as they are, other numbers truncated; anything else null."""
+    if isinstance(v, str):
+        return F.expr(int_or_text_as_long_sql(v, path))
     t = vtype(v, path)
     return F.when(is_number(v, path), vget(v, path, "long")).when(
         (t == "STRING") & vget(v, path, "string").rlike(INTEGRAL_TEXT),
@@ -118,8 +197,10 @@ def int_or_text_as_long(v: Column, path: str) -> Column:
     )
 
 
-def counter(v: Column, path: str) -> Column:
+def counter(v, path: str) -> Column:
     """A non-negative token counter: unreadable values are 0 and negatives become 0."""
+    if isinstance(v, str):
+        return F.expr(counter_sql(v, path))
     return F.greatest(F.lit(0).cast("long"), F.coalesce(int_or_text_as_long(v, path), F.lit(0).cast("long")))
 
 
