@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 RATE_TYPE = "decimal(12,6)"
 RATE_COLUMNS = ("input_1m", "cached_1m", "output_1m")
 
-# A price table larger than this is joined by shuffle, not broadcast.
-MAX_BROADCAST_PRICES = 100_000
-
 
 def price_table(price_list: DataFrame) -> DataFrame:
     """One rate row per (provider_id, model_name) of the configured price map.
@@ -50,12 +47,6 @@ def price_search(prices: DataFrame, search: str = "") -> DataFrame:
     )
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_PRICES) -> DataFrame:
-    """Broadcast a dimension only after checking that it is small; else leave it to a shuffle join."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def billable_input(provider: Column, input_tokens: Column, cached_tokens: Column,
                    gross_input_providers: tuple[str, ...] = ("codex",)) -> Column:
     """Input tokens that are billed at the input rate.
@@ -71,13 +62,17 @@ def billable_input(provider: Column, input_tokens: Column, cached_tokens: Column
     ).otherwise(input_tokens)
 
 
-def with_rates(usage: DataFrame, prices: DataFrame, check_size: bool = True) -> DataFrame:
-    """Attach rates to usage rows by lower-cased provider and model; unpriced rows get 0."""
+def with_rates(usage: DataFrame, prices: DataFrame) -> DataFrame:
+    """Attach rates to usage rows by lower-cased provider and model; unpriced rows get 0.
+
+    No broadcast hint is given on purpose: the planner broadcasts the rate table only
+    while its size estimate is under ``spark.sql.autoBroadcastJoinThreshold`` (and
+    adaptive execution re-checks the real size at run time); a price map that ever
+    grew past it would be joined by shuffle instead.
+    """
     p = prices.select(
         F.col("provider_id").alias("_p_provider"), F.col("model_name").alias("_p_model"), *RATE_COLUMNS
     )
-    if check_size:
-        p = bounded_broadcast(p)
     joined = usage.join(
         p,
         (F.lower(usage["provider_id"]) == p["_p_provider"]) & (F.lower(usage["model_name"]) == p["_p_model"]),
@@ -91,12 +86,12 @@ def with_rates(usage: DataFrame, prices: DataFrame, check_size: bool = True) ->
 
 
 def with_cost_units(usage: DataFrame, prices: DataFrame,
-                    gross_input_providers: tuple[str, ...] = ("codex",), check_size: bool = True) -> DataFrame:
+                    gross_input_providers: tuple[str, ...] = ("codex",)) -> DataFrame:
     """Usage with ``billable_input_tokens`` and exact cost in micro-dollars per kind.
 
     ``*_units`` columns are tokens x rate as decimals; divide by 1e6 for dollars.
     """
-    rated = with_rates(usage, prices, check_size)
+    rated = with_rates(usage, prices)
     tok = "decimal(20,0)"
     billable = billable_input(F.col("provider_id"), F.col("input_tokens"), F.col("cached_tokens"),
                               gross_input_providers)

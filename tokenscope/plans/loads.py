@@ -20,15 +20,12 @@ from tokenscope import PROVIDERS
 from tokenscope.operators import backfill, health, ingest, logs, manifest, merge, probes, retention
 from tokenscope.operators.logs import DEFAULT_AS_OF
 from tokenscope.operators.merge import QUOTA_COLUMNS, USAGE_COLUMNS
-from tokenscope.operators.pricing import bounded_broadcast
 from tokenscope.operators.sessions_report import SESSION_COLUMNS
 from tokenscope.session import new_work_path
 from tokenscope.sources.tables import Tables, table_path
 
 UTC = dt.timezone.utc
 RETENTION_AS_OF = dt.datetime(2027, 1, 1, 0, 30, tzinfo=UTC)
-# A list of files to read is broadcast when it has at most this many rows.
-MAX_BROADCAST_FILES = 2_000_000
 
 
 def _now() -> dt.datetime:
@@ -85,7 +82,9 @@ def load_logs(spark: SparkSession, folder: str, out_dir: str, full: bool = False
     listing = t.log_files
     providers = enabled_providers(t.provider_settings)
     reread = manifest.changed_files(listing, marks, full).where(F.col("provider_id").isin(*providers))
-    to_read = bounded_broadcast(reread.select("source_file"), MAX_BROADCAST_FILES)
+    # The file list is joined without a hint: broadcast while its size estimate is under
+    # the planner's threshold, shuffled (with adaptive skew handling) beyond it.
+    to_read = reread.select("source_file")
     session_lines = logs.find_log_files(t.file_lines).join(to_read, "source_file", "left_semi")
 
     result = LoadResult([*usage_paths], f"{out_dir}/agent_sessions", f"{out_dir}/file_marks",
@@ -171,7 +170,7 @@ def full_rescan_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def _listed_session_lines(t: Tables, providers: list[str]) -> DataFrame:
     listed = manifest.session_log_listing(t.log_files).where(F.col("provider_id").isin(*providers))
-    files = bounded_broadcast(listed.select("source_file"), MAX_BROADCAST_FILES)
+    files = listed.select("source_file")
     return logs.find_log_files(t.file_lines).join(files, "source_file", "left_semi")
 
 
