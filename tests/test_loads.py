@@ -93,6 +93,10 @@ def test_log_ingest_stream_survives_restart(spark, data_root):
     log_ingest.start_log_ingest(spark, folder, f"{work}/out", f"{work}/cp").awaitTermination()
     again = _ids(log_ingest.ingested_usage(spark, f"{work}/out", stored))
     assert first == again and len(set(first)) == len(first)
+    sessions = log_ingest.ingested_sessions(spark, f"{work}/out",
+                                            spark.read.parquet(table_path(folder, "agent_sessions")))
+    ids = [r.id for r in sessions.select("id").collect()]
+    assert len(ids) == len(set(ids))
     full = loads.load_logs(spark, folder, f"{work}/full", full=True)
     assert set(_ids(full.usage(spark))) <= set(first)
     assert os.path.isdir(f"{work}/cp")

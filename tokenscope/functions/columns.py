@@ -16,9 +16,6 @@ _FRACTIONAL_TYPES = ("DOUBLE", "FLOAT")
 # Text that reads as a whole number, surrounding white space allowed.
 INTEGRAL_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 
-# A timestamp column that is blank text, or the literal used for "no value".
-BLANK = r"^\s*$"
-
 
 def sha256_hex(*parts: Column, sep: str = "") -> Column:
     """SHA-256 hex of the parts joined by ``sep``; a null part counts as empty text."""
@@ -27,11 +24,6 @@ def sha256_hex(*parts: Column, sep: str = "") -> Column:
     return F.sha2(joined, 256)
 
 
-def iso_ts(text: Column) -> Column:
-    """ISO-8601 text as a UTC timestamp; text without an offset is UTC, bad text is null."""
-    return text.try_cast("timestamp")
-
-
 def not_blank(text: Column) -> Column:
     """True for text with something other than white space."""
     return text.isNotNull() & ~text.rlike(r"^(?U)\s*$")
@@ -179,13 +171,6 @@ def is_number(v, path: str) -> Column:
     return t.isin(*_INTEGRAL_TYPES, *_FRACTIONAL_TYPES) | F.coalesce(t.startswith("DECIMAL"), F.lit(False))
 
 
-def number_as_long(v, path: str) -> Column:
-    """A JSON number truncated toward zero; anything else null."""
-    if isinstance(v, str):
-        return F.expr(number_as_long_sql(v, path))
-    return F.when(is_number(v, path), vget(v, path, "long"))
-
-
 def int_or_text_as_long(v, path: str) -> Column:
     """Integers and integral text as they are, other numbers truncated; anything else null."""
     if isinstance(v, str):

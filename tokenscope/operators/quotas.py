@@ -110,7 +110,10 @@ def gemini_family(name: Column) -> Column:
 
 
 def family_order(family: Column) -> Column:
-    return (F.when(family == "pro", 1).when(family == "flash", 2).when(family == "flash-lite", 3)).cast("int")
+    order = F.lit(None).cast("int")
+    for fam, pos in GEMINI_FAMILY_ORDER.items():
+        order = F.when(family == fam, F.lit(pos)).otherwise(order)
+    return order
 
 
 def rollup_families(quotas: DataFrame, per_timestamp: bool = False) -> DataFrame:
@@ -155,7 +158,9 @@ def display_label(provider: Column, name: Column) -> Column:
     copilot = (F.when(name.contains("premium_interactions") | name.contains("premium-interactions"), "Monthly")
                .when(name.contains("monthly"), "Monthly").when(name.contains("weekly"), "Weekly"))
     codex = F.when(name == "primary", "5 hours").when(name == "secondary", "Weekly")
-    gemini = F.when(name == "pro", "Pro").when(name == "flash", "Flash").when(name == "flash-lite", "Flash-Lite")
+    gemini = F.lit(None).cast("string")
+    for fam, text in GEMINI_FAMILY_LABEL.items():
+        gemini = F.when(name == fam, F.lit(text)).otherwise(gemini)
     claude = F.when(name == "weekly", "Weekly").when(name == "5h", "5h")
     label = (F.when(provider == "copilot", copilot).when(provider == "codex", codex)
              .when(provider == "gemini", gemini).when(provider == "claude", claude))

@@ -120,9 +120,8 @@ def token_usage(usage: DataFrame, prices: DataFrame, group_by: str = "provider",
     u = u.select("provider_id", "model_name", "session_id", "ts", *TOKEN_KINDS, "total_tokens")
     priced = with_cost_units(u, prices, gross_input_providers).withColumn("bucket", bucket)
     agg = priced.groupBy("bucket").agg(*_sums())
-    return agg.select(
-        "bucket", "input_tokens", *TOKEN_KINDS[1:], "total_tokens", *_cost_columns()
-    ).orderBy(F.col("bucket").asc_nulls_last())
+    return agg.select("bucket", "input_tokens", *TOKEN_KINDS[1:], "total_tokens", *_cost_columns()) \
+        .select(*REPORT_COLUMNS).orderBy(F.col("bucket").asc_nulls_last())
 
 
 def recent_usage(usage: DataFrame, prices: DataFrame, as_of: dt.datetime, preset: str = "7d") -> DataFrame:
