@@ -59,10 +59,17 @@ def upsert_sessions(existing: DataFrame, incoming: DataFrame, order: Column) ->
 
 def new_usage(existing: DataFrame, incoming: DataFrame, order: Column,
               key: tuple[str, ...] = USAGE_KEY) -> DataFrame:
-    """Incoming usage rows whose key is not stored yet; per key the first by ``order`` wins."""
+    """Incoming usage rows whose key is not stored yet; per key the first by ``order`` wins.
+
+    ``key`` must include ``session_id``.
+    """
     firsts = incoming.withColumn("_o", order).groupBy(*key).agg(
         F.min_by(F.struct(*[c for c in USAGE_COLUMNS if c not in key]), F.col("_o")).alias("r"))
-    fresh = firsts.join(existing.select(*key), list(key), "left_anti")
+    # Only stored rows of the offered sessions can hold an offered key, so the stored
+    # side is cut down to them (semi join on the batch's distinct sessions) first.
+    touched = incoming.select("session_id").distinct()
+    stored_keys = existing.select(*key).join(touched, "session_id", "left_semi")
+    fresh = firsts.join(stored_keys, list(key), "left_anti")
     return fresh.select(*[F.col(c) if c in key else F.col(f"r.{c}").alias(c) for c in USAGE_COLUMNS])
 
 
