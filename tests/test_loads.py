@@ -100,3 +100,41 @@ def test_log_ingest_stream_survives_restart(spark, data_root):
     full = loads.load_logs(spark, folder, f"{work}/full", full=True)
     assert set(_ids(full.usage(spark))) <= set(first)
     assert os.path.isdir(f"{work}/cp")
+
+
+def _expected_full_rescan_ids(folder):
+    """Usage ids a full rescan adds, computed with the plain-Python parsers."""
+    import pyarrow.parquet as pq
+
+    import brute_logs as B
+
+    def read(name):
+        return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
+
+    enabled = {r["provider_id"] for r in read("provider_settings") if r["enabled"]}
+    listed = {r["source_file"] for r in read("log_files")
+              if r["provider_id"] in enabled and B.is_session_log(r["provider_id"], r["source_file"])}
+    lines = [(r["provider_id"], r["source_file"], r["line_no"], r["line"]) for r in read("file_lines")
+             if r["source_file"] in listed and r["provider_id"] in enabled]
+    cu, cs = B.claude(lines)
+    xu, xs = B.codex(lines)
+    pu, ps = B.copilot(lines)
+    gu, gs = B.gemini_usage(lines), B.gemini_sessions(lines)
+    usage = [("claude", r) for r in cu] + [("codex", r) for r in xu] + [("copilot", r) for r in pu] + \
+        [("gemini", r) for r in gu]
+    sessions = {("claude", s[1]) for s in cs} | {("codex", s[1]) for s in xs} | \
+        {("copilot", s[1]) for s in ps} | {("gemini", s[1]) for s in gs}
+    ids = set()
+    for provider, row in usage:
+        if (provider, row[2]) in sessions:
+            sid = B.sha(f"{provider}:{row[2]}")
+            ids.add(B.sha(f"{provider}:{sid}:{row[3]}"))
+    stored = {r["id"] for r in read("token_usage")}
+    return stored | ids
+
+
+def test_full_rescan_adds_exactly_the_parsed_new_usage(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    out = tempfile.mkdtemp(prefix="load-")
+    result = loads.load_logs(spark, folder, f"{out}/1", full=True)
+    assert set(_ids(result.usage(spark))) == _expected_full_rescan_ids(folder)
