@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tokenscope.session import apply_session_conf
+
 TABLES = (
     "file_lines", "log_files", "file_marks", "quota_payloads", "quota_samples",
     "quota_hourly", "agent_sessions", "token_usage", "usage_batch", "price_list",
@@ -25,9 +27,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Attribute access to the tables of one folder: ``Tables(spark, path).token_usage``."""
+    """Attribute access to the tables of one folder: ``Tables(spark, path).token_usage``.
+
+    Opening a folder applies the SQL settings the jobs rely on (UTC session time
+    zone, JSON objects with repeated keys accepted), so every job over a folder gives
+    the same results whatever session it runs in.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
+        apply_session_conf(spark)
         self.spark = spark
         self.folder = folder
 
