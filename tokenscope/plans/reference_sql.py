@@ -324,6 +324,64 @@ USAGE_BACKFILL_SQL = _restore(
     " + tool_tokens AS total_tokens) FROM (" + REPAIR_CACHED_INPUT_SQL + ")")
 
 
+ROLLUP_FAMILIES_SQL = f"""WITH latest AS ({LATEST_QUOTAS_SQL}),
+g AS (SELECT *, CASE WHEN contains(lower(quota_name), 'flash-lite') THEN 'flash-lite'
+                     WHEN contains(lower(quota_name), 'flash') THEN 'flash'
+                     WHEN contains(lower(quota_name), 'pro') THEN 'pro' END AS family
+      FROM latest WHERE provider_id = 'gemini' AND used_percent IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY account_id, family ORDER BY used_percent DESC, quota_name) AS rn
+      FROM g WHERE family IS NOT NULL)
+SELECT account_id, family AS quota_name,
+       CAST(CASE family WHEN 'pro' THEN 1 WHEN 'flash' THEN 2 ELSE 3 END AS INTEGER) AS family_order,
+       quota_name AS source_quota, ts, used_percent, remaining_percent, window_minutes, resets_at
+FROM r WHERE rn = 1"""
+
+_VISIBLE_CTE = f"""latest AS ({LATEST_QUOTAS_SQL}),
+fam AS (SELECT *, CASE WHEN contains(lower(quota_name), 'flash-lite') THEN 'flash-lite'
+                       WHEN contains(lower(quota_name), 'flash') THEN 'flash'
+                       WHEN contains(lower(quota_name), 'pro') THEN 'pro' END AS family
+        FROM latest WHERE provider_id = 'gemini' AND used_percent IS NOT NULL),
+best AS (SELECT *, row_number() OVER (PARTITION BY account_id, family ORDER BY used_percent DESC, quota_name) AS rn
+         FROM fam WHERE family IS NOT NULL),
+visible AS (
+    SELECT account_id, provider_id, quota_name, ts, used_percent, remaining_percent, window_minutes, resets_at, raw_data
+    FROM latest
+    WHERE (provider_id = 'copilot' AND (contains(quota_name, 'premium_interactions')
+               OR contains(quota_name, 'premium-interactions') OR contains(quota_name, 'weekly')))
+       OR (provider_id = 'claude' AND quota_name IN ('weekly', '5h'))
+       OR provider_id = 'codex'
+    UNION ALL
+    SELECT account_id, 'gemini', family, ts, used_percent, remaining_percent, window_minutes, resets_at, raw_data
+    FROM best WHERE rn = 1)"""
+
+VISIBLE_QUOTAS_SQL = f"WITH {_VISIBLE_CTE} SELECT * FROM visible"
+
+QUOTA_ALERTS_SQL = f"""WITH {_VISIBLE_CTE},
+k AS (SELECT *, CASE WHEN coalesce(used_percent, 0) >= 95 THEN 'crit'
+                     WHEN coalesce(used_percent, 0) >= 70 THEN 'warn' END AS cls FROM visible),
+a AS (SELECT account_id, CAST(count(*) FILTER (WHERE cls = 'crit') AS BIGINT) AS crit_count,
+             CAST(count(*) FILTER (WHERE cls = 'warn') AS BIGINT) AS warn_count
+      FROM k WHERE cls IS NOT NULL GROUP BY 1)
+SELECT a.account_id, a.crit_count, a.warn_count,
+       CASE WHEN a.crit_count > 0 THEN 'crit' ELSE 'warn' END AS alert_class,
+       list_slice(list(k.provider_id || ':' || k.quota_name ORDER BY k.provider_id, k.quota_name), 1, 3) AS first_items
+FROM a JOIN k ON k.account_id = a.account_id AND k.cls = CASE WHEN a.crit_count > 0 THEN 'crit' ELSE 'warn' END
+GROUP BY a.account_id, a.crit_count, a.warn_count"""
+
+PROVIDER_STATUS_SQL = f"""WITH {_VISIBLE_CTE},
+w AS (SELECT account_id, provider_id, max(coalesce(used_percent, 0.0)) AS w FROM visible GROUP BY 1, 2),
+grid AS (SELECT a.account_id, p.provider_id, p.enabled
+         FROM (SELECT DISTINCT account_id FROM quota_samples) a CROSS JOIN provider_settings p),
+r AS (SELECT g.account_id, g.provider_id, g.enabled, coalesce(w.w, 0.0) AS worst_used
+      FROM grid g LEFT JOIN w ON w.account_id = g.account_id AND w.provider_id = g.provider_id),
+m AS (SELECT *, max(worst_used) OVER (PARTITION BY account_id) AS account_worst FROM r)
+SELECT account_id, provider_id, enabled, worst_used,
+       CASE WHEN worst_used >= 95 THEN 'crit' WHEN worst_used >= 70 THEN 'warn' ELSE 'ok' END AS severity,
+       account_worst,
+       CASE WHEN account_worst >= 95 THEN 'crit' WHEN account_worst >= 70 THEN 'warn' ELSE 'ok' END AS account_severity
+FROM m"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name to reference SQL."""
     return {
@@ -351,6 +409,10 @@ def reference_sql() -> dict[str, str]:
         "activity_summary": ACTIVITY_SUMMARY_SQL,
         "combined_quota_history": COMBINED_QUOTA_HISTORY_SQL,
         "latest_quotas": LATEST_QUOTAS_SQL,
+        "rollup_families": ROLLUP_FAMILIES_SQL,
+        "visible_quotas": VISIBLE_QUOTAS_SQL,
+        "quota_alerts": QUOTA_ALERTS_SQL,
+        "provider_status": PROVIDER_STATUS_SQL,
         "downsample_quotas": DOWNSAMPLE_QUOTAS_SQL,
         "archive_quotas": ARCHIVE_QUOTAS_SQL,
         "expire_quotas": EXPIRE_QUOTAS_SQL,
