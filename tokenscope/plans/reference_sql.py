@@ -382,6 +382,47 @@ SELECT account_id, provider_id, enabled, worst_used,
 FROM m"""
 
 
+QUOTA_CARDS_SQL = f"""WITH {_VISIBLE_CTE},
+c AS (SELECT *, lower(quota_name) AS lq,
+             CASE WHEN json_valid(raw_data) AND json_type(raw_data, '$.entitlement_requests')
+                       IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')
+                  THEN CAST(json_extract_string(raw_data, '$.entitlement_requests') AS DOUBLE) END AS lim
+      FROM visible),
+w AS (SELECT *, coalesce(window_minutes,
+             CASE WHEN provider_id = 'codex' AND lq = 'secondary' THEN 10080
+                  WHEN provider_id = 'codex' AND lq = 'primary' THEN 300
+                  WHEN provider_id = 'copilot' AND (contains(lq, 'premium_interactions')
+                       OR contains(lq, 'premium-interactions')) THEN 43200
+                  WHEN contains(lq, 'month') THEN 43200 WHEN contains(lq, 'week') THEN 10080
+                  WHEN contains(lq, 'day') THEN 1440 WHEN contains(lq, 'hour') OR contains(lq, 'hr') THEN 60
+                  WHEN contains(lq, 'session') THEN 0 END) AS win FROM c)
+SELECT account_id, provider_id, quota_name,
+       CAST(row_number() OVER (PARTITION BY account_id, provider_id ORDER BY
+            CASE WHEN provider_id IN ('codex', 'copilot') THEN -coalesce(win, -1)
+                 WHEN provider_id = 'claude' THEN CASE quota_name WHEN 'weekly' THEN 0 WHEN '5h' THEN 1 ELSE 99 END
+                 WHEN provider_id = 'gemini' THEN CASE quota_name WHEN 'pro' THEN 1 WHEN 'flash' THEN 2
+                                                                  WHEN 'flash-lite' THEN 3 END END NULLS LAST,
+            quota_name) AS INTEGER) AS position,
+       CASE WHEN provider_id = 'copilot' AND (contains(quota_name, 'premium_interactions')
+                 OR contains(quota_name, 'premium-interactions') OR contains(quota_name, 'monthly')) THEN 'Monthly'
+            WHEN provider_id = 'copilot' AND contains(quota_name, 'weekly') THEN 'Weekly'
+            WHEN provider_id = 'codex' AND quota_name = 'primary' THEN '5 hours'
+            WHEN provider_id = 'codex' AND quota_name = 'secondary' THEN 'Weekly'
+            WHEN provider_id = 'gemini' AND quota_name = 'pro' THEN 'Pro'
+            WHEN provider_id = 'gemini' AND quota_name = 'flash' THEN 'Flash'
+            WHEN provider_id = 'gemini' AND quota_name = 'flash-lite' THEN 'Flash-Lite'
+            WHEN provider_id = 'claude' AND quota_name = 'weekly' THEN 'Weekly'
+            WHEN provider_id = 'claude' AND quota_name = '5h' THEN '5h'
+            ELSE quota_name END AS label,
+       used_percent,
+       CASE WHEN coalesce(used_percent, 0) >= 95 THEN 'crit' WHEN coalesce(used_percent, 0) >= 70 THEN 'warn'
+            ELSE 'ok' END AS severity,
+       CASE WHEN provider_id = 'copilot' AND lim > 0
+            THEN CAST(round(lim * coalesce(used_percent, 0) / 100.0) AS BIGINT) END AS requests_used,
+       resets_at
+FROM w"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name to reference SQL."""
     return {
@@ -413,6 +454,7 @@ def reference_sql() -> dict[str, str]:
         "visible_quotas": VISIBLE_QUOTAS_SQL,
         "quota_alerts": QUOTA_ALERTS_SQL,
         "provider_status": PROVIDER_STATUS_SQL,
+        "quota_cards": QUOTA_CARDS_SQL,
         "downsample_quotas": DOWNSAMPLE_QUOTAS_SQL,
         "archive_quotas": ARCHIVE_QUOTAS_SQL,
         "expire_quotas": EXPIRE_QUOTAS_SQL,
