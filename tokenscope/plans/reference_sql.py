@@ -423,6 +423,42 @@ SELECT account_id, provider_id, quota_name,
 FROM w"""
 
 
+_LABEL = """CASE WHEN provider_id = 'copilot' AND (contains(quota_name, 'premium_interactions')
+                 OR contains(quota_name, 'premium-interactions') OR contains(quota_name, 'monthly')) THEN 'Monthly'
+            WHEN provider_id = 'copilot' AND contains(quota_name, 'weekly') THEN 'Weekly'
+            WHEN provider_id = 'codex' AND quota_name = 'primary' THEN '5 hours'
+            WHEN provider_id = 'codex' AND quota_name = 'secondary' THEN 'Weekly'
+            WHEN provider_id = 'gemini' AND quota_name = 'pro' THEN 'Pro'
+            WHEN provider_id = 'gemini' AND quota_name = 'flash' THEN 'Flash'
+            WHEN provider_id = 'gemini' AND quota_name = 'flash-lite' THEN 'Flash-Lite'
+            WHEN provider_id = 'claude' AND quota_name = 'weekly' THEN 'Weekly'
+            WHEN provider_id = 'claude' AND quota_name = '5h' THEN '5h'
+            ELSE quota_name END"""
+
+
+def _series(history: str, tie: str) -> str:
+    """Chart series over a history: Gemini families per timestamp, per-provider filters, labels."""
+    return f"""WITH h AS ({history}),
+gf AS (SELECT *, CASE WHEN contains(lower(quota_name), 'flash-lite') THEN 'flash-lite'
+                      WHEN contains(lower(quota_name), 'flash') THEN 'flash'
+                      WHEN contains(lower(quota_name), 'pro') THEN 'pro' END AS family
+       FROM h WHERE provider_id = 'gemini' AND used_percent IS NOT NULL),
+gb AS (SELECT *, row_number() OVER (PARTITION BY account_id, ts, family ORDER BY used_percent DESC, quota_name) AS rn
+       FROM gf WHERE family IS NOT NULL),
+r AS (SELECT account_id, 'gemini' AS provider_id, ts, family AS quota_name, used_percent, {tie} AS tie
+      FROM gb WHERE rn = 1
+      UNION ALL
+      SELECT account_id, provider_id, ts, quota_name, used_percent, {tie} AS tie FROM h
+      WHERE (provider_id = 'claude' AND quota_name <> 'extra_usage')
+         OR (provider_id = 'codex' AND source = 'active_probe') OR provider_id = 'copilot'),
+l AS (SELECT *, {_LABEL} AS label FROM r)
+SELECT account_id, provider_id, ts, label, arg_max_null(used_percent, tie) AS value FROM l GROUP BY 1, 2, 3, 4"""
+
+
+QUOTA_SERIES_SQL = _series(COMBINED_QUOTA_HISTORY_SQL, "id")
+QUOTA_HISTORY_CHART_SQL = _series(DOWNSAMPLE_QUOTAS_SQL, "quota_name")
+
+
 def reference_sql() -> dict[str, str]:
     """Query name to reference SQL."""
     return {
@@ -455,6 +491,8 @@ def reference_sql() -> dict[str, str]:
         "quota_alerts": QUOTA_ALERTS_SQL,
         "provider_status": PROVIDER_STATUS_SQL,
         "quota_cards": QUOTA_CARDS_SQL,
+        "quota_series": QUOTA_SERIES_SQL,
+        "quota_history_chart": QUOTA_HISTORY_CHART_SQL,
         "downsample_quotas": DOWNSAMPLE_QUOTAS_SQL,
         "archive_quotas": ARCHIVE_QUOTAS_SQL,
         "expire_quotas": EXPIRE_QUOTAS_SQL,
