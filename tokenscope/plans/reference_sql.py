@@ -459,6 +459,23 @@ QUOTA_SERIES_SQL = _series(COMBINED_QUOTA_HISTORY_SQL, "id")
 QUOTA_HISTORY_CHART_SQL = _series(DOWNSAMPLE_QUOTAS_SQL, "quota_name")
 
 
+_SESSION_LOG = """((provider_id = 'claude' AND regexp_matches(source_file, '/\\.claude/projects/(?:[^/]+/)*[^/]*\\.jsonl$'))
+  OR (provider_id = 'codex' AND (regexp_matches(source_file, '/\\.codex/sessions/(?:[^/]+/)*[^/]*\\.jsonl$')
+                                 OR regexp_matches(source_file, '/\\.codex/archived_sessions/[^/]*\\.jsonl$')))
+  OR (provider_id = 'copilot' AND regexp_matches(source_file, '/\\.copilot/session-state/(?:[^/]+/)*events\\.jsonl$'))
+  OR (provider_id = 'gemini'
+      AND regexp_matches(source_file, '/\\.gemini/tmp/(?:[^/]+/)*chats/(?:[^/]+/)?[^/]*\\.jsonl?$')))"""
+
+CHANGED_FILES_SQL = f"""WITH l AS (SELECT DISTINCT provider_id, source_file, size_bytes, mtime FROM log_files WHERE {_SESSION_LOG}),
+m AS (SELECT DISTINCT source_file, size_bytes, mtime, parser_version FROM file_marks),
+r AS (SELECT l.*, CASE WHEN m.source_file IS NULL THEN 'new'
+                       WHEN l.size_bytes IS DISTINCT FROM m.size_bytes OR l.mtime IS DISTINCT FROM m.mtime THEN 'changed'
+                       WHEN l.provider_id IN ('copilot', 'gemini')
+                            AND (m.parser_version IS NULL OR m.parser_version <> 2) THEN 'parser' END AS reason
+      FROM l LEFT JOIN m ON m.source_file = l.source_file)
+SELECT provider_id, source_file, size_bytes, mtime, reason FROM r WHERE reason IS NOT NULL"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name to reference SQL."""
     return {
@@ -503,4 +520,5 @@ def reference_sql() -> dict[str, str]:
         "usage_backfill": USAGE_BACKFILL_SQL,
         "append_usage": APPEND_USAGE_SQL,
         "source_health": SOURCE_HEALTH_SQL,
+        "changed_files": CHANGED_FILES_SQL,
     }
