@@ -138,3 +138,29 @@ def test_full_rescan_adds_exactly_the_parsed_new_usage(spark, data_root):
     out = tempfile.mkdtemp(prefix="load-")
     result = loads.load_logs(spark, folder, f"{out}/1", full=True)
     assert set(_ids(result.usage(spark))) == _expected_full_rescan_ids(folder)
+
+
+def test_failing_provider_does_not_stop_the_others(spark, data_root, monkeypatch):
+    from tokenscope.operators import ingest
+
+    folder = f"{data_root}/sf0.001"
+    original = ingest.parse_provider
+
+    def failing(provider, *args, **kwargs):
+        if provider == "codex":
+            raise RuntimeError("made-up parse failure for the test")
+        return original(provider, *args, **kwargs)
+
+    monkeypatch.setattr(ingest, "parse_provider", failing)
+    out = tempfile.mkdtemp(prefix="load-")
+    result = loads.load_logs(spark, folder, f"{out}/1", full=True)
+    assert "codex" in result.providers_failed
+    assert {"claude", "gemini"} <= set(result.providers_ok)
+    new = spark.read.parquet(*[p for p in result.usage_paths if "token_usage_" in p])
+    assert new.where(F.col("provider_id") == "codex").count() == 0
+    marks = spark.read.parquet(result.marks_path)
+    stored = spark.read.parquet(table_path(folder, "file_marks"))
+    codex_marks = sorted(map(tuple, marks.where(F.col("provider_id") == "codex").collect()))
+    assert codex_marks == sorted(map(tuple, stored.where(F.col("provider_id") == "codex").select(*marks.columns).collect()))
+    runs = {r.provider_id: r.ok for r in spark.read.parquet(result.runs_path).collect()}
+    assert runs["codex"] is False and runs["claude"] is True
