@@ -476,6 +476,14 @@ r AS (SELECT l.*, CASE WHEN m.source_file IS NULL THEN 'new'
 SELECT provider_id, source_file, size_bytes, mtime, reason FROM r WHERE reason IS NOT NULL"""
 
 
+QUOTA_HISTORY_SQL = f"""WITH h AS ({COMBINED_QUOTA_HISTORY_SQL}),
+r AS (SELECT *, row_number() OVER (ORDER BY ts DESC, id) AS rn FROM h)
+SELECT CAST(rn AS INTEGER) AS rank, id, account_id, provider_id, quota_name, source, ts, used_percent,
+       remaining_percent, window_minutes, resets_at,
+       CASE WHEN raw_data IS NULL OR raw_data = '' OR NOT json_valid(raw_data) THEN '{{}}' ELSE raw_data END AS raw_data
+FROM r WHERE rn <= 1000 ORDER BY rn"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name to reference SQL."""
     return {
@@ -502,6 +510,7 @@ def reference_sql() -> dict[str, str]:
         "list_sessions": LIST_SESSIONS_SQL,
         "activity_summary": ACTIVITY_SUMMARY_SQL,
         "combined_quota_history": COMBINED_QUOTA_HISTORY_SQL,
+        "quota_history": QUOTA_HISTORY_SQL,
         "latest_quotas": LATEST_QUOTAS_SQL,
         "rollup_families": ROLLUP_FAMILIES_SQL,
         "visible_quotas": VISIBLE_QUOTAS_SQL,
