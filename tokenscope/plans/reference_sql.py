@@ -484,6 +484,32 @@ SELECT CAST(rn AS INTEGER) AS rank, id, account_id, provider_id, quota_name, sou
 FROM r WHERE rn <= 1000 ORDER BY rn"""
 
 
+NEXT_MANIFEST_SQL = f"""WITH changed AS ({CHANGED_FILES_SQL}),
+l AS (SELECT DISTINCT provider_id, source_file, size_bytes, mtime FROM log_files WHERE {_SESSION_LOG}),
+objs AS (SELECT source_file, line_no, json_extract_string(line, '$.timestamp') AS t
+         FROM file_lines
+         WHERE source_file IN (SELECT source_file FROM changed) AND NOT ends_with(source_file, '.json')
+           AND json_valid(line) AND json_type(line) = 'OBJECT' AND json_type(line, '$.timestamp') = 'VARCHAR'),
+line_last AS (SELECT source_file, arg_max(t, line_no) AS t FROM objs WHERE t <> '' GROUP BY 1),
+docs AS (SELECT source_file, string_agg(line, chr(10) ORDER BY line_no) AS doc FROM file_lines
+         WHERE source_file IN (SELECT source_file FROM changed) AND ends_with(source_file, '.json') GROUP BY 1),
+msgs AS (SELECT source_file, m.generate_subscripts AS pos, m.msg FROM (
+           SELECT source_file, unnest(CAST(json_extract(doc, '$.messages') AS JSON[])) AS msg,
+                  generate_subscripts(CAST(json_extract(doc, '$.messages') AS JSON[]), 1) AS generate_subscripts
+           FROM docs WHERE json_valid(doc) AND json_type(doc) = 'OBJECT' AND json_type(doc, '$.messages') = 'ARRAY') m),
+doc_last AS (SELECT source_file, arg_max(json_extract_string(msg, '$.timestamp'), pos) AS t FROM msgs
+             WHERE json_type(msg, '$.timestamp') = 'VARCHAR' AND json_extract_string(msg, '$.timestamp') <> ''
+             GROUP BY 1),
+times AS (SELECT * FROM line_last UNION ALL SELECT * FROM doc_last),
+marks AS (SELECT DISTINCT source_file, last_event_ts FROM file_marks)
+SELECT l.provider_id, l.source_file, l.size_bytes, l.mtime,
+       CAST(CASE WHEN l.provider_id IN ('copilot', 'gemini') THEN 2 END AS INTEGER) AS parser_version,
+       CASE WHEN c.source_file IS NOT NULL THEN TRY_CAST(t.t AS TIMESTAMPTZ) ELSE m.last_event_ts END AS last_event_ts
+FROM l LEFT JOIN changed c ON c.source_file = l.source_file
+LEFT JOIN times t ON t.source_file = l.source_file
+LEFT JOIN marks m ON m.source_file = l.source_file"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name to reference SQL."""
     return {
@@ -530,4 +556,5 @@ def reference_sql() -> dict[str, str]:
         "append_usage": APPEND_USAGE_SQL,
         "source_health": SOURCE_HEALTH_SQL,
         "changed_files": CHANGED_FILES_SQL,
+        "next_manifest": NEXT_MANIFEST_SQL,
     }
