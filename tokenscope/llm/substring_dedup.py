@@ -149,7 +149,7 @@ def remove_repeated(docs: DataFrame, text: str = "text", window: int = WINDOW, a
     spark = docs.sparkSession
     docs = docs.drop("n_words", "n_removed")
     group = free_name(docs, "group")
-    groups = groups_for(spark, 8)
+    groups = groups_for(spark, 4)
     dealt = docs.withColumn(group, group_of(groups, F.col(text), *[c for c, kind in docs.dtypes if kind == "bigint"]))
     none = np.zeros(0, np.uint64)
 
@@ -241,7 +241,7 @@ def remove_repeated(docs: DataFrame, text: str = "text", window: int = WINDOW, a
         table = table.set_column(table.column_names.index(text), text, pa.array(texts, pa.string()))
         return table.append_column("n_words", pa.array(words.counts, pa.int64())).append_column("n_removed", pa.array(removed, pa.int64()))
 
-    shards = groups_for(spark, 4)
+    shards = groups_for(spark, 1)
     binary = T.BinaryType()
     schema = lambda *names: T.StructType([T.StructField(n, T.IntegerType() if n in ("shard", "group") else binary) for n in names])
     routes = dealt.groupBy(group).applyInArrow(list_routes, schema("shard", "group", "routes", "counts"))
