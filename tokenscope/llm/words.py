@@ -23,6 +23,11 @@ _LONG_WORD = 256
 _GRAM = np.uint64(0x9E3779B97F4A7C15)
 
 
+def is_word(data: np.ndarray) -> np.ndarray:
+    """Which bytes belong to words."""
+    return _IS_WORD[data]
+
+
 @dataclass
 class Words:
     """The words of a batch of texts: byte spans in ``data``, grouped by text."""
