@@ -24,25 +24,6 @@ def lines_df(spark, provider, path, records):
     return spark.createDataFrame(rows, LINES)
 
 
-def test_claude_streamed_message_keeps_last_line(spark):
-    usage_a = {"input_tokens": 3, "output_tokens": 13, "cache_creation_input_tokens": 7, "cache_read_input_tokens": 11}
-    usage_b = {"input_tokens": 5, "output_tokens": 17, "cache_creation_input_tokens": 7, "cache_read_input_tokens": 11}
-    recs = [
-        {"sessionId": "s1", "timestamp": "2026-11-01T00:00:00Z", "message": {"id": "m1", "model": "c", "usage": usage_a}},
-        "",
-        "{broken",
-        {"sessionId": "s1", "timestamp": "2026-11-01T00:00:01Z", "message": {"id": "m1", "content": "x", "usage": usage_b}},
-    ]
-    df = lines_df(spark, "claude", "/home/u/.claude/projects/-home-u-p/s1.jsonl", recs)
-    rows = claude.claude_usage(df).collect()
-    assert len(rows) == 1
-    r = rows[0]
-    assert (r.input_tokens, r.output_tokens, r.cached_tokens, r.total_tokens) == (5, 17, 18, 40)
-    assert "content" not in r.raw_data and "x" not in json.loads(r.raw_data).values()
-    s = claude.claude_sessions(df).collect()[0]
-    assert (s.external_session_id, s.project_path, s.project_name) == ("s1", "/home/u/p", "p")
-
-
 def test_claude_carried_session_and_counter_coercion(spark):
     recs = [
         {"message": {"id": "a", "model": " m1 ", "usage": {"input_tokens": "12", "output_tokens": 2.9,
@@ -59,6 +40,12 @@ def test_claude_carried_session_and_counter_coercion(spark):
     assert (s.external_session_id, s.project_path, s.project_name) == ("late", None, "slug")
 
 
+def test_claude_raw_data_holds_no_message_text(spark):
+    record = {"sessionId": "dune", "message": {"id": "k", "content": "private words", "usage": {"output_tokens": 70}}}
+    row = claude.claude_usage(lines_df(spark, "claude", "/home/ada/.claude/projects/-srv-dune/dune.jsonl", [record])).first()
+    assert row.output_tokens == 70 and "private" not in row.raw_data
+
+
 def test_codex_uses_last_turn_usage_and_nets_input(spark):
     recs = [
         {"type": "session_meta", "timestamp": "2026-11-01T00:00:00Z", "payload": {"cwd": "/w/myproject"},
@@ -79,28 +66,6 @@ def test_codex_uses_last_turn_usage_and_nets_input(spark):
     assert s.created_at == s.last_seen_at == dt.datetime(2026, 11, 1, 0, 0, 5)
 
 
-def test_copilot_aliases_model_metrics_and_first_row_per_event(spark):
-    recs = [
-        {"type": "session.start", "data": {"context": {"cwd": " /w/proj "}}},
-        {"id": "e1", "usage": {"input_tokens": 10, "output_tokens": 20, "cache_read_tokens": 3,
-                               "reasoning_tokens": 4, "total_tokens": 37}},
-        {"id": "e2", "input_tokens": 5, "output_tokens": 7},
-        {"id": "e3", "data": {"modelMetrics": {
-            "m-b": {"usage": {"inputTokens": 18, "outputTokens": 6, "cacheReadTokens": 8, "reasoningTokens": 3}},
-            "m-a": {"usage": {"inputTokens": 1}}}}},
-        {"id": "e4", "metrics": {"latency_ms": 5}},
-        {"id": "e5", "usage": {"prompt_tokens": "9", "completion_tokens": 2}},
-    ]
-    df = lines_df(spark, "copilot", "/home/u/.copilot/session-state/sess-1/events.jsonl", recs)
-    rows = sorted(copilot.copilot_usage(df).collect(), key=lambda r: r.line_no)
-    got = [(r.line_no, r.model_name, r.input_tokens, r.output_tokens, r.total_tokens) for r in rows]
-    assert got == [(1, "unknown", 7, 20, 37), (2, "unknown", 5, 7, 12), (3, "m-b", 10, 6, 27),
-                   (5, "unknown", 0, 2, 2)]
-    s = copilot.copilot_sessions(df).collect()[0]
-    assert s.models_seen == ["m-a", "m-b", "unknown"]
-    assert (s.external_session_id, s.project_path, s.model_name) == ("sess-1", "/w/proj", "m-a")
-
-
 def test_gemini_jsonl_nets_input_and_drops_repeated_idless_message(spark):
     msg = {"type": "gemini", "timestamp": "2026-11-01T00:00:01Z", "model": "g",
            "tokens": {"input": 100, "cached": 40, "output": 50, "total": 150}}
@@ -134,6 +99,13 @@ def test_gemini_json_document_and_broken_document(spark):
     assert failures == {"/home/u/.gemini/tmp/h/chats/d.json": 0, "/home/u/.gemini/tmp/h/chats/e.json": 1}
 
 
+def test_copilot_names_for_counters_and_unknown_models(spark):
+    recs = [{"id": "p", "usage": {"prompt_tokens": "14", "completion_tokens": 33}}, {"id": "q", "input_tokens": 21, "output_tokens": 4}, {"id": "r", "load": {"cpu": 3}}]
+    df = lines_df(spark, "copilot", "/home/ada/.copilot/session-state/reef/events.jsonl", recs)
+    got = {r.line_no: (r.model_name, r.output_tokens) for r in copilot.copilot_usage(df).collect()}
+    assert got == {0: ("unknown", 33), 1: ("unknown", 4)}
+
+
 def test_parse_failures_count_broken_lines_only(spark):
     df = lines_df(spark, "codex", "/home/u/.codex/sessions/a.jsonl", ["", "  ", "{oops", "42", "[]", "null", "{}"])
     assert logs.parse_failures(df).collect()[0].parse_failures == 1
@@ -182,20 +154,6 @@ def test_price_table_first_entry_wins_and_skips_keys_without_colon(spark):
     assert float(rows[("copilot", "azure:gpt")].input_1m) == 1.123457
 
 
-def test_claude_quota_buckets(spark):
-    body = {"five_hour": {"utilization": 22, "resets_at": "2026-05-09T19:10:00+00:00"},
-            "seven_day": {"utilization": "43", "resets_at": " "}, "seven_day_opus": None,
-            "extra_usage": {"utilization": 0}, "other": {"utilization": "n/a"}}
-    p = spark.createDataFrame([(1, "a", "claude", dt.datetime(2026, 5, 9, tzinfo=UTC), json.dumps(body), None)] * 2,
-                              "payload_id long, account_id string, provider_id string, ts timestamp, body string, "
-                              "headers array<struct<name string, value string>>")
-    rows = {r.quota_name: r for r in probes.claude_quotas(p).collect()}
-    assert set(rows) == {"5h", "weekly", "extra_usage"}
-    assert (rows["5h"].remaining_percent, rows["5h"].window_minutes) == (78.0, 300)
-    assert (rows["weekly"].remaining_percent, rows["weekly"].window_minutes, rows["weekly"].resets_at) == (57.0, 10080, None)
-    assert rows["extra_usage"].used_percent == 0.0
-
-
 def test_codex_copilot_gemini_quota_cases(spark):
     schema = ("payload_id long, account_id string, provider_id string, ts timestamp, body string, "
               "headers array<struct<name string, value string>>")

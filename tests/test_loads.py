@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import tempfile
 
@@ -102,42 +103,51 @@ def test_log_ingest_stream_survives_restart(spark, data_root):
     assert os.path.isdir(f"{work}/cp")
 
 
-def _expected_full_rescan_ids(folder):
-    """Usage ids a full rescan adds, computed with the plain-Python parsers."""
-    import pyarrow.parquet as pq
-
-    import brute_logs as B
-
-    def read(name):
-        return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
-
-    enabled = {r["provider_id"] for r in read("provider_settings") if r["enabled"]}
-    listed = {r["source_file"] for r in read("log_files")
-              if r["provider_id"] in enabled and B.is_session_log(r["provider_id"], r["source_file"])}
-    lines = [(r["provider_id"], r["source_file"], r["line_no"], r["line"]) for r in read("file_lines")
-             if r["source_file"] in listed and r["provider_id"] in enabled]
-    cu, cs = B.claude(lines)
-    xu, xs = B.codex(lines)
-    pu, ps = B.copilot(lines)
-    gu, gs = B.gemini_usage(lines), B.gemini_sessions(lines)
-    usage = [("claude", r) for r in cu] + [("codex", r) for r in xu] + [("copilot", r) for r in pu] + \
-        [("gemini", r) for r in gu]
-    sessions = {("claude", s[1]) for s in cs} | {("codex", s[1]) for s in xs} | \
-        {("copilot", s[1]) for s in ps} | {("gemini", s[1]) for s in gs}
-    ids = set()
-    for provider, row in usage:
-        if (provider, row[2]) in sessions:
-            sid = B.sha(f"{provider}:{row[2]}")
-            ids.add(B.sha(f"{provider}:{sid}:{row[3]}"))
-    stored = {r["id"] for r in read("token_usage")}
-    return stored | ids
-
-
-def test_full_rescan_adds_exactly_the_parsed_new_usage(spark, data_root):
-    folder = f"{data_root}/sf0.01"
-    out = tempfile.mkdtemp(prefix="load-")
-    result = loads.load_logs(spark, folder, f"{out}/1", full=True)
-    assert set(_ids(result.usage(spark))) == _expected_full_rescan_ids(folder)
+def made_up_folder(spark, data_root, path, logs):
+    """Tables that hold only the given Claude logs: file name to (session, message id, output tokens) per line."""
+    def empty(name):
+        return spark.read.parquet(table_path(f"{data_root}/sf0.001", name)).limit(0)
+
+    rows = [("claude", f"/home/ivo/.claude/projects/-srv-pier/{name}.jsonl", i, json.dumps(
+        {"sessionId": session, "timestamp": "2026-12-05T07:00:00Z", "message": {"id": message, "model": "opal", "usage": {"output_tokens": tokens}}}))
+        for name, records in logs.items() for i, (session, message, tokens) in enumerate(records)]
+    lines = spark.createDataFrame(rows, "provider_id string, source_file string, line_no int, line string")
+    listed = lines.select("provider_id", "source_file").distinct().selectExpr("*", "10L AS size_bytes", "timestamp'2026-12-05' AS mtime")
+    for name in ("file_marks", "token_usage", "agent_sessions", "provider_settings", "price_list"):
+        (spark.read.parquet(table_path(f"{data_root}/sf0.001", name)) if name == "provider_settings" else empty(name)).write.parquet(table_path(path, name))
+    listed.write.parquet(table_path(path, "log_files"))
+    # One part file for each log.
+    lines.repartitionByRange(len(logs), "source_file").sortWithinPartitions("line_no").write.parquet(table_path(path, "file_lines"))
+
+
+# "b" begins with a message of the session that file "a" describes.
+LOGS = {"a": [("first", "m1", 30), ("first", "m2", 5)], "b": [("first", "m3", 8), ("second", "m4", 2)], "c": [("third", "m5", 1), ("third", "m5", 9)]}
+
+
+def _counts(df):
+    return sorted((r.external_event_id, r.output_tokens) for r in df.collect())
+
+
+def test_full_rescan_and_stream_add_the_logs_counts(spark, data_root, tmp_path):
+    folder = str(tmp_path / "tables")
+    made_up_folder(spark, data_root, folder, LOGS)
+    full = _counts(loads.load_logs(spark, folder, f"{tmp_path}/full", full=True).usage(spark))
+    assert sorted(n for _, n in full) == [2, 5, 8, 9, 30]
+    stored = [table_path(folder, "token_usage")]
+    for per_batch in (1, None):  # one log at a time, then all at once
+        out = f"{tmp_path}/stream-{per_batch}"
+        log_ingest.start_log_ingest(spark, folder, out, f"{out}-checkpoint", files_per_batch=per_batch).awaitTermination()
+        assert _counts(log_ingest.ingested_usage(spark, out, stored)) == full
+    # A file that arrives again under a new name adds nothing.
+    spark.read.parquet(table_path(folder, "file_lines")).where("source_file like '%/a.jsonl'").coalesce(1).write.mode("append").parquet(table_path(folder, "file_lines"))
+    log_ingest.start_log_ingest(spark, folder, out, f"{out}-checkpoint").awaitTermination()
+    assert _counts(log_ingest.ingested_usage(spark, out, stored)) == full
+
+
+def test_quota_status_stream_reads_a_table_of_several_files(spark, data_root, tmp_path):
+    samples = spark.read.parquet(table_path(f"{data_root}/sf0.001", "quota_samples"))
+    samples.repartition(3).write.parquet(table_path(str(tmp_path), "quota_samples"))
+    assert totals.stream_quota_status(spark, str(tmp_path)).count() == quotas.latest_quotas(samples).count() > 0
 
 
 def test_failing_provider_does_not_stop_the_others(spark, data_root, monkeypatch):

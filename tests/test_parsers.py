@@ -1,51 +1,95 @@
-"""Log and quota-response parsers agree with plain Python versions of the same rules."""
+"""Log and quota parsers on small made-up inputs with results worked out by hand."""
 
 from __future__ import annotations
 
-import pyarrow.parquet as pq
-import pytest
-
-import brute_logs as B
-from compare import same_rows
-from conftest import folders
-from tokenscope.plans import parsing
-
-
-def _inputs(folder):
-    fl = pq.read_table(f"{folder}/file_lines.parquet").to_pylist()
-    lines = [(r["provider_id"], r["source_file"], r["line_no"], r["line"]) for r in fl]
-    payloads = pq.read_table(f"{folder}/quota_payloads.parquet").to_pylist()
-    return lines, payloads
-
-
-CASES = {
-    "claude_usage": lambda l, p: B.claude(l)[0],
-    "claude_sessions": lambda l, p: B.claude(l)[1],
-    "codex_usage": lambda l, p: B.codex(l)[0],
-    "codex_sessions": lambda l, p: B.codex(l)[1],
-    "copilot_usage": lambda l, p: B.copilot(l)[0],
-    "copilot_sessions": lambda l, p: B.copilot(l)[1],
-    "gemini_usage": lambda l, p: B.gemini_usage(l),
-    "gemini_sessions": lambda l, p: B.gemini_sessions(l),
-    "claude_quotas": lambda l, p: B.claude_quotas(p),
-    "codex_quotas": lambda l, p: B.codex_quotas(p),
-    "copilot_quotas": lambda l, p: B.copilot_quotas(p),
-    "gemini_quotas": lambda l, p: B.gemini_quotas(p),
-}
-
-
-@pytest.mark.parametrize("folder", folders())
-@pytest.mark.parametrize("name", sorted(CASES))
-def test_parser_matches_plain_python(spark, folder, name):
-    lines, payloads = _inputs(folder)
-    rows = [tuple(r) for r in getattr(parsing, name)(spark, folder).collect()]
-    ok, diff = same_rows(rows, CASES[name](lines, payloads))
-    assert ok, diff
-
-
-@pytest.mark.parametrize("folder", folders())
-def test_parse_failures_match_plain_python(spark, folder):
-    lines, _ = _inputs(folder)
-    rows = [tuple(r) for r in parsing.parse_failures(spark, folder).select("source_file", "parse_failures").collect()]
-    ok, diff = same_rows(rows, list(B.parse_failures(lines).items()))
-    assert ok, diff
+import datetime as dt
+import json
+
+from pyspark.sql import functions as F
+
+from tokenscope.functions.columns import decimal_text, iso_time, leading_integer, parse_json
+from tokenscope.operators import claude, codex, copilot, gemini, logs, probes, quotas
+
+LINES = "provider_id string, source_file string, line_no int, line string"
+PAYLOADS = "payload_id long, account_id string, provider_id string, ts timestamp, body string, headers array<struct<name string, value string>>"
+CLAUDE = "/home/rosa/.claude/projects/-home-rosa-maps/night.jsonl"
+CODEX = "/home/rosa/.codex/sessions/2026/12/03/rollout-tea.jsonl"
+COPILOT = "/home/rosa/.copilot/session-state/walk/events.jsonl"
+GEMINI = "/home/rosa/.gemini/tmp/abc/chats/lake.jsonl"
+
+
+def lines(spark, path, *records):
+    provider = path.split("/.")[1].split("/")[0]
+    return spark.createDataFrame([(provider, path, i, r if isinstance(r, str) else json.dumps(r)) for i, r in enumerate(records)], LINES)
+
+
+def payload(spark, provider, body=None, headers=None):
+    row = (1, "acct", provider, dt.datetime(2026, 12, 3), body if isinstance(body, str) or body is None else json.dumps(body), headers)
+    return spark.createDataFrame([row], PAYLOADS)
+
+
+def answer(number, **usage):
+    return {"sessionId": "night", "timestamp": f"2026-12-03T10:00:0{number}Z", "message": {"id": f"msg{number}", "model": "opal", "usage": usage}}
+
+
+def test_text_readers_take_whole_values_only(spark):
+    texts = ['{"a":1}', '{"a":1} more', '{"a":1}}', '{"a":1}{}', "[1] x]", "1] x", "1,2", "", " 7 ", '"x"', "null", None]
+    got = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").select("i", parse_json(F.col("t")).isNotNull().alias("ok"))
+    assert [r.i for r in got.orderBy("i").collect() if r.ok] == [0, 8, 9, 10]
+    texts = ["90d", "1f", "NaN", " 4.5 ", "-.5e1", "12:30", "2026", "2026-12-03", "2026-12-03T10:00:00+05:30", "not-a-date", "12abc", " 12", "-3"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", decimal_text(F.col("t")).alias("n"), iso_time(F.col("t")).alias("at"), leading_integer(F.col("t")).alias("d")).collect()
+    assert {r.t: r.n for r in rows if r.n is not None} == {" 4.5 ": 4.5, "-.5e1": -5.0, "2026": 2026.0, " 12": 12.0, "-3": -3.0}
+    assert {r.t: r.at for r in rows if r["at"]} == {"2026-12-03": dt.datetime(2026, 12, 3), "2026-12-03T10:00:00+05:30": dt.datetime(2026, 12, 3, 4, 30)}
+    assert {r.t: r.d for r in rows if r.d} == {"90d": 90, "1f": 1, "12:30": 12, "2026": 2026, "2026-12-03": 2026, "2026-12-03T10:00:00+05:30": 2026, "12abc": 12}
+
+
+def test_claude(spark):
+    log = lines(
+        spark, CLAUDE, answer(1, input_tokens=40, output_tokens=6, cache_read_input_tokens=900), answer(1, input_tokens=41, output_tokens=60, cache_read_input_tokens=900, cache_creation_input_tokens=100),
+        json.dumps(answer(2, input_tokens=1)) + " trailing", answer(3, input_tokens="8", output_tokens=-2) | {"timestamp": "12:30"})
+    got = [(r.external_session_id, r.input_tokens, r.cached_tokens, r.output_tokens, r.total_tokens, r.ts) for r in claude.claude_usage(log).orderBy("line_no").collect()]
+    assert got == [("night", 41, 1000, 60, 1101, dt.datetime(2026, 12, 3, 10, 0, 1)), ("night", 8, 0, 0, 8, None)]
+    assert logs.parse_failures(log).first().parse_failures == 1
+    session = claude.claude_sessions(log).first()
+    assert (session.external_session_id, session.project_path, session.project_name) == ("night", "/home/rosa/maps", "maps")
+
+
+def test_codex(spark):
+    turn = lambda **n: {"type": "event_msg", "timestamp": "2026-12-03T08:15:00Z", "payload": {"type": "token_count", "info": {"last_token_usage": n}}}
+    log = lines(
+        spark, CODEX, {"type": "turn_context", "payload": {"model": "quartz"}}, turn(input_tokens=500, cached_input_tokens=320, output_tokens=44, reasoning_output_tokens=30, total_tokens=544),
+        {"type": "turn_context", "payload": {"model": "flint"}}, turn(input_tokens=10, output_tokens=1, total_tokens=11))
+    got = [(r.model_name, r.input_tokens, r.cached_tokens, r.output_tokens, r.reasoning_tokens, r.total_tokens) for r in codex.codex_usage(log).orderBy("line_no").collect()]
+    assert got == [("quartz", 180, 320, 44, 30, 544), ("flint", 10, 0, 1, 0, 11)]
+
+
+def test_copilot(spark):
+    log = lines(
+        spark, COPILOT, {"type": "session.start", "data": {"context": {"cwd": "/srv/kites"}}}, {"id": "one", "model": "slate", "usage": {"input_tokens": 250, "cache_read_tokens": 50, "output_tokens": 30, "total_tokens": 280}},
+        {"id": "two", "data": {"modelMetrics": {"basalt": {"usage": {"inputTokens": 60, "outputTokens": 15, "cacheReadTokens": 20}}}}}, {"id": "three", "metrics": {"seconds": 12}})
+    got = {r.line_no: (r.model_name, r.input_tokens, r.cached_tokens, r.output_tokens) for r in copilot.copilot_usage(log).collect()}
+    assert got == {1: ("slate", 200, 50, 30), 2: ("basalt", 40, 20, 15)}
+    session = copilot.copilot_sessions(log).first()
+    assert (session.external_session_id, session.project_path, session.models_seen) == ("walk", "/srv/kites", ["basalt", "slate"])
+
+
+def test_gemini(spark):
+    reply = lambda i, **n: {"id": i, "type": "gemini", "model": "moss", "timestamp": "2026-12-03T09:00:00Z", "tokens": n}
+    log = lines(spark, GEMINI, {"sessionId": "lake", "projectHash": "abc"}, reply("r1", input=700, cached=200, output=90, total=790), reply("r1", input=700, cached=200, output=90, total=790), reply("r2", total=0))
+    got = [(r.external_session_id, r.model_name, r.input_tokens, r.cached_tokens, r.output_tokens, r.total_tokens) for r in gemini.gemini_usage(log).collect()]
+    assert got == [("lake", "moss", 500, 200, 90, 790)]
+
+
+def test_quota_responses(spark):
+    body = {"five_hour": {"utilization": 12.5, "resets_at": "2026-12-03T15:00:00Z"}, "seven_day": {"utilization": "90d"}, "extra_usage": {"utilization": "61", "resets_at": "15:00"}}
+    got = {r.quota_name: (r.used_percent, r.remaining_percent, r.resets_at) for r in probes.claude_quotas(payload(spark, "claude", body)).collect()}
+    assert got == {"5h": (12.5, 87.5, dt.datetime(2026, 12, 3, 15)), "extra_usage": (61.0, 39.0, None)}
+    assert probes.claude_quotas(payload(spark, "claude", json.dumps(body) + "}")).count() == 0
+    headers = [("X-Quota-Snapshot-Chat", "ent=300&rem=35.5&rst=2026-12-31"), ("x-quota-snapshot-odd", "ent=%zz&rem=50"), ("x-quota-snapshot-text", "rem=12f")]
+    got = {r.quota_name.lower(): (r.remaining_percent, r.resets_at) for r in probes.copilot_quotas(payload(spark, "copilot", headers=headers)).collect()}
+    assert got == {"chat": (35.5, dt.datetime(2026, 12, 31))}
+
+
+def test_stored_text_that_is_not_json_reads_as_an_empty_object(spark):
+    raw = spark.createDataFrame([('{"a":1}',), ('{"a":1}}',), ("",)], "raw string")
+    assert [r[0] for r in raw.select(quotas.readable_json(F.col("raw"))).collect()] == ['{"a":1}', "{}", "{}"]

@@ -43,9 +43,25 @@ def strip(text: Column) -> Column:
 _NUMBER_TYPES = "('BIGINT', 'INT', 'SMALLINT', 'TINYINT', 'DOUBLE', 'FLOAT')"
 
 
+# Stands after the text while it is parsed; it is found again only if the text was one JSON value.
+_END = "end of text"
+
+
 def parse_json(line: Column) -> Column:
-    """Tolerant JSON parse into a Variant; malformed text gives null."""
-    return F.try_parse_json(line)
+    """The text as a Variant; null unless all of it is one JSON value."""
+    both = F.try_parse_json(F.concat(F.lit("["), line, F.lit(f',"{_END}"]')))
+    ended = F.try_variant_get(both, "$[1]", "string").eqNullSafe(F.lit(_END))
+    return F.get(F.array(F.try_variant_get(both, "$[0]", "variant")), (~ended).cast("int"))
+
+
+def iso_time(text: Column) -> Column:
+    """Text with a full date, with or without a time and zone, as a timestamp; else null."""
+    return F.when(text.rlike(r"^\s*[0-9]{4}-[0-9]{2}-[0-9]{2}"), text.try_cast("timestamp"))
+
+
+def decimal_text(text: Column) -> Column:
+    """Text that is a decimal number and nothing else as a double; else null."""
+    return F.when(text.rlike(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"), text.try_cast("double"))
 
 
 def _q(text: str) -> str:
@@ -190,8 +206,8 @@ def counter(v, path: str) -> Column:
 
 
 def leading_integer(text: Column) -> Column:
-    """The leading integer of a text (SQL-style cast); 0 when it has none."""
-    digits = F.regexp_extract(text, r"^\s*([+-]?[0-9]+)", 1)
+    """The digits that a text starts with; 0 when it starts with none."""
+    digits = F.regexp_extract(text, r"^([0-9]+)", 1)
     return F.when(digits != "", digits.try_cast("long")).otherwise(F.lit(0).cast("long"))
 
 

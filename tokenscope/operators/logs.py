@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tokenscope.functions.columns import not_blank, parse_json
+from tokenscope.functions.columns import iso_time, not_blank, parse_json
 
 UTC = dt.timezone.utc
 # Load clock used for records without a timestamp, unless a job passes its own.
@@ -52,19 +52,6 @@ def is_json_document(path: Column) -> Column:
     return path.endswith(".json")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread input that arrives in fewer partitions than the cluster has cores.
-
-    Parsing JSON is CPU-bound and runs per partition. A small table in one Parquet
-    row group would be parsed by one task; here it is split round-robin first. Large
-    inputs already have many partitions and are left as they are (no shuffle).
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def parsed_lines(lines: DataFrame) -> DataFrame:
     """Lines with their Variant ``v`` and flags.
 
@@ -72,7 +59,7 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
     JSON object (checked on the text, which is cheaper than inspecting the Variant).
     """
     v = parse_json(F.col("line"))
-    return spread(lines).withColumn("v", v).withColumns({
+    return lines.withColumn("v", v).withColumns({
         "blank": ~not_blank(F.col("line")),
         "failed": not_blank(F.col("line")) & F.col("v").isNull(),
         "is_obj": F.col("v").isNotNull() & F.col("line").rlike(r"^\s*\{"),
@@ -97,13 +84,9 @@ def parse_failures(session_lines: DataFrame) -> DataFrame:
 
 def record_ts(text: Column, as_of: dt.datetime) -> Column:
     """Timestamp of a record: missing text is the load clock, unparseable text is null."""
-    return F.when(text.isNull(), F.lit(as_of)).otherwise(text.try_cast("timestamp"))
+    return F.when(text.isNull(), F.lit(as_of)).otherwise(iso_time(text))
 
 
 def json_documents(session_lines: DataFrame) -> DataFrame:
-    """Whole ``.json`` documents, one row per file (lines joined in order)."""
-    docs = session_lines.where(is_json_document(F.col("source_file")))
-    g = docs.groupBy("provider_id", "source_file").agg(
-        F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("_ls"))
-    return g.select("provider_id", "source_file",
-                    F.array_join(F.transform("_ls", lambda s: s["line"]), "\n").alias("line"))
+    """Whole ``.json`` documents: such a file is one line."""
+    return session_lines.where(is_json_document(F.col("source_file"))).select("provider_id", "source_file", "line")

@@ -118,7 +118,7 @@ def load_logs(spark: SparkSession, folder: str, out_dir: str, full: bool = False
                 result.usage_paths.append(segment)
                 result.providers_ok.append(p)
             except Exception as exc:
-                result.providers_failed[p] = f"{type(exc).__name__}: {exc}"[:500]
+                result.providers_failed[p] = f"{type(exc).__name__}: {exc}"
     files = spark.read.parquet(*files_paths) if files_paths else None
     # Sessions next: stored sessions upserted with this load's parsed sessions.
     if files is not None:

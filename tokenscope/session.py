@@ -27,12 +27,16 @@ SESSION_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app: str = "tokenscope", shuffle_partitions: int = 8,
+def build_session(master: str = "local[*]", app: str = "tokenscope", shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings every job assumes."""
+    """Create (or reuse) a session with the settings every job assumes.
+
+    ``shuffle_partitions`` should follow the size of the data; without it the cluster's setting holds.
+    """
     builder = SparkSession.builder.master(master).appName(app)
     conf = dict(SESSION_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)

@@ -9,15 +9,17 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A streaming read of the ``<name>.parquet`` files arriving in ``folder``."""
+    """A streaming read of the ``<name>.parquet`` dataset: one file, or a folder in which files of any name arrive."""
     schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    # A pattern that fits only this name: the source takes a single file by pattern only.
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parque[t]")
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int) -> str:
@@ -37,7 +39,8 @@ def read_batches(spark: SparkSession, root: str, schema, before: int | None = No
     """All written micro-batches under ``root`` (optionally only those before a batch id)."""
     if not path_exists(spark, root):
         return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(None).cast("long"))
-    df = spark.read.parquet(root)
+    # The schema is given, as the first batch may have been stopped before it wrote a file.
+    df = spark.read.schema(StructType([*schema, StructField("batch_id", LongType())])).parquet(root)
     if before is not None:
         df = df.where(F.col("batch_id") < before)
     return df

@@ -2,8 +2,9 @@
 
 Each micro-batch holds whole files. It is parsed like a full rescan of those files;
 usage whose id is already stored (in the base table or an earlier micro-batch) is
-left out, so a replayed snapshot or a restart adds no duplicates. Late events are
-always accepted: there is no watermark.
+left out, so a replayed snapshot or a restart adds no duplicates. Usage whose session
+hasn't arrived yet is held back and tried again with every later micro-batch. Late events
+are always accepted: there is no watermark.
 """
 
 from __future__ import annotations
@@ -36,6 +37,7 @@ class LogIngestSink:
         self.as_of = as_of
         self.usage_root = f"{out_dir}/usage"
         self.sessions_root = f"{out_dir}/sessions"
+        self.waiting_root = f"{out_dir}/waiting"
 
     def stored_usage(self, before: int) -> DataFrame:
         base = self.spark.read.parquet(*self.stored_usage_paths).select(*USAGE_COLUMNS)
@@ -45,22 +47,26 @@ class LogIngestSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         lines = logs.find_log_files(batch).where(F.col("provider_id").isin(*self.providers))
-        parsed = ingest.parse_logs(lines, batch, tuple(self.providers), self.as_of)
-        load_time = dt.datetime.now(dt.timezone.utc)
-        attached = ingest.attach_sessions(parsed.usage, parsed.sessions, load_time)
-        new = ingest.new_usage_rows(self.stored_usage(batch_id), attached)
-        write_batch(new, self.usage_root, batch_id)
-        write_batch(ingest.incoming_sessions(parsed.sessions), self.sessions_root, batch_id)
+        parsed = ingest.parse_logs(lines, batch, tuple(self.providers), self.as_of, persist=True)
+        sessions = ingest.incoming_sessions(parsed.sessions)
+        write_batch(sessions, self.sessions_root, batch_id)
+        known = read_batches(self.spark, self.sessions_root, sessions.schema, batch_id + 1)
+        waiting = read_batches(self.spark, self.waiting_root, parsed.usage.schema).where(F.col("batch_id") == batch_id - 1)
+        usage = parsed.usage.unionByName(waiting.drop("batch_id"))
+        attached = ingest.attach_sessions(usage, known, dt.datetime.now(dt.timezone.utc))
+        write_batch(ingest.new_usage_rows(self.stored_usage(batch_id), attached), self.usage_root, batch_id)
+        write_batch(usage.join(known, ["provider_id", "external_session_id"], "left_anti").select(parsed.usage.columns), self.waiting_root, batch_id)
+        parsed.release()
 
 
 def start_log_ingest(spark: SparkSession, folder: str, out_dir: str, checkpoint: str,
                      stored_usage_paths: list[str] | None = None, available_now: bool = True,
-                     processing_time: str = "1 minute") -> StreamingQuery:
+                     processing_time: str = "1 minute", files_per_batch: int | None = None) -> StreamingQuery:
     """Start the stream over ``file_lines`` snapshots arriving in ``folder``."""
     t = Tables(spark, folder)
     sink = LogIngestSink(spark, stored_usage_paths or [table_path(folder, "token_usage")],
                          enabled_providers(t.provider_settings), out_dir)
-    writer = table_stream(spark, folder, "file_lines").writeStream.foreachBatch(sink) \
+    writer = table_stream(spark, folder, "file_lines", files_per_batch).writeStream.foreachBatch(sink) \
         .option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()
