@@ -87,7 +87,8 @@ def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html") ->
     low = unimportant_nodes(parsed.select(F.col(host).alias("host"), F.col(page).alias("page")))
     own: Column = F.col(f"{page}.digest")
     found = parsed.select(F.col(host).alias("host"), own.alias(key), F.explode(F.col(f"{page}.nodes.node")).alias("node")).distinct()
-    cut = found.join(low, ["host", "node"]).groupBy(F.col("host").alias(host), key).agg(F.collect_set("node").alias("_cut"))
+    # Written down, so that its real size decides whether the pages have to be shuffled to meet it.
+    cut = materialize(found.join(low, ["host", "node"]).groupBy(F.col("host").alias(host), key).agg(F.collect_set("node").alias("_cut")), "cut-branches")
     judged = parsed.withColumn(key, own).join(cut, [host, key], "left")
     stays = F.filter(f"{page}.blocks", lambda b: ~F.coalesce(F.arrays_overlap(b["nodes"], "_cut"), F.lit(False)))
     return judged.select(*kept, F.array_join(F.transform(stays, lambda b: b["text"]), "\n").alias("text"))
