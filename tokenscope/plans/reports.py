@@ -86,6 +86,12 @@ def provider_series(spark: SparkSession, folder: str) -> DataFrame:
     return usage.provider_series(t.token_usage, _prices(t), "day", "tokens")
 
 
+def provider_series_cost(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily estimated cost with one column per provider."""
+    t = Tables(spark, folder)
+    return usage.provider_series(t.token_usage, _prices(t), "day", "cost")
+
+
 def kind_series(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return usage.kind_series(t.token_usage, _prices(t), "day", "tokens")
