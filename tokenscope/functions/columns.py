@@ -116,7 +116,8 @@ def int_or_text_as_long_sql(v: str, path: str) -> str:
 
 
 def counter_sql(v: str, path: str) -> str:
-    return f"greatest(CAST(0 AS BIGINT), coalesce({int_or_text_as_long_sql(v, path)}, CAST(0 AS BIGINT)))"
+    true = f"CAST({vtype_sql(v, path)} = 'BOOLEAN' AND {vget_sql(v, path, 'string')} = 'true' AS BIGINT)"
+    return f"greatest(CAST(0 AS BIGINT), coalesce({int_or_text_as_long_sql(v, path)}, {true}, CAST(0 AS BIGINT)))"
 
 
 def vget(v, path: str, typ: str) -> Column:
@@ -198,11 +199,9 @@ def int_or_text_as_long(v, path: str) -> Column:
     )
 
 
-def counter(v, path: str) -> Column:
-    """A non-negative token counter: unreadable values are 0 and negatives become 0."""
-    if isinstance(v, str):
-        return F.expr(counter_sql(v, path))
-    return F.greatest(F.lit(0).cast("long"), F.coalesce(int_or_text_as_long(v, path), F.lit(0).cast("long")))
+def counter(v: str, path: str) -> Column:
+    """A non-negative token counter: true is 1, unreadable values are 0 and negatives become 0."""
+    return F.expr(counter_sql(v, path))
 
 
 def leading_integer(text: Column) -> Column:

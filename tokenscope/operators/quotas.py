@@ -277,3 +277,29 @@ def quota_history_chart(history: DataFrame, n: int = 200) -> DataFrame:
     rows = gem.unionByName(others).withColumn("label", display_label(F.col("provider_id"), F.col("quota_name")))
     return rows.groupBy("account_id", "provider_id", "ts", "label").agg(
         F.max_by("used_percent", "quota_name").alias("value"))
+
+
+def limit_episodes(samples: DataFrame, limit: float = 95.0) -> DataFrame:
+    """When each quota sat at its limit: runs of consecutive samples with ``limit`` percent used or more.
+
+    A run also ends at the quota's reset. Runs are found day by day and then joined over midnight, so a
+    series with very many samples is spread over many tasks.
+    """
+    sample = F.struct("ts", "id", "used_percent", "resets_at")
+    days = samples.where(F.col("used_percent").isNotNull()).select(*SERIES, F.to_date("ts").alias("day"), sample.alias("s"))
+    by_day = Window.partitionBy(*SERIES).orderBy("day")
+    edges = days.groupBy(*SERIES, "day").agg(F.min("s").alias("first"), F.max("s").alias("last")).select(
+        *SERIES, "day", F.lag("last").over(by_day).alias("before"), F.lead("first").over(by_day).alias("after"))
+    inside = Window.partitionBy(*SERIES, "day").orderBy("s")
+    near = days.join(edges, [*SERIES, "day"]).withColumns({
+        "before": F.coalesce(F.lag("s").over(inside), "before"), "after": F.coalesce(F.lead("s").over(inside), "after")})
+    goes_on = (F.col("before.used_percent") >= limit) & F.coalesce(F.col("s.ts") < F.col("before.resets_at"), F.lit(True))
+    at_limit = near.where(F.col("s.used_percent") >= limit).withColumn("starts", 1 - F.coalesce(goes_on, F.lit(False)).cast("int"))
+    # Part 0 of a day goes on with the last run of an earlier day.
+    parts = at_limit.withColumn("part", F.sum("starts").over(inside)).groupBy(*SERIES, "day", "part").agg(
+        F.min("s.ts").alias("started_at"), F.max(F.struct("s", "after")).alias("last"), F.count("*").alias("n"), F.max("s.used_percent").alias("peak"))
+    number = F.sum(F.least("part", F.lit(1))).over(Window.partitionBy(*SERIES).orderBy("day", "part"))
+    return parts.withColumn("episode_no", number.cast("int")).groupBy(*SERIES, "episode_no").agg(
+        F.min("started_at").alias("started_at"), F.max("last").alias("last"), F.sum("n").alias("sample_count"), F.max("peak").alias("peak_used")
+    ).select(*SERIES, "episode_no", "started_at", F.col("last.s.ts").alias("last_seen_at"),
+             F.least("last.s.resets_at", "last.after.ts").alias("ended_at"), "sample_count", "peak_used")

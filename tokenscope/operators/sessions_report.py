@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tokenscope.functions.columns import sha256_hex
 from tokenscope.operators.ranking import rank_rows
+from tokenscope.operators.usage import filter_scope
 
 SESSION_COLUMNS = ("id", "provider_id", "external_session_id", "model_name", "project_path",
                    "project_name", "created_at", "last_seen_at", "metadata")
@@ -33,6 +34,19 @@ def list_sessions(sessions: DataFrame, page: int | None = None, page_size: int =
     return rank_rows(s, order).select("rank", *SESSION_COLUMNS)
 
 
+def session_pages(sessions: DataFrame, page_size: int = 5, page: int | None = None, **scope) -> DataFrame:
+    """The sessions that meet all filters, with their page and the size of the whole list.
+
+    ``scope`` takes ``provider_id``, ``project_name``, ``model_name``, and ``start`` and ``end`` for the
+    time last seen, as :func:`filter_scope` does. With ``page`` only that page is ranked and returned.
+    """
+    matching = filter_scope(sessions, "last_seen_at", **scope)
+    count = matching.select(F.count("*")).scalar()
+    return list_sessions(matching, page, page_size).select(
+        F.ceil(F.col("rank") / page_size).cast("int").alias("page"), "rank", count.alias("session_count"),
+        F.ceil(count / page_size).cast("long").alias("page_count"), *SESSION_COLUMNS)
+
+
 def activity_summary(sessions: DataFrame, usage: DataFrame, providers: DataFrame) -> DataFrame:
     """Session count, distinct models, enabled providers and the start of the least recently seen session.
 

@@ -8,6 +8,7 @@ partial aggregation collapses a hot key before the shuffle.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -63,11 +64,19 @@ def filter_scope(df: DataFrame, time_col: str = "ts", start: dt.datetime | None
     for col, value in equals.items():
         if value is not None:
             df = df.where(F.col(col) == F.lit(value))
+    if start is None and end is None:
+        return df
+    return df.where(in_range(F.col(time_col), start, end))
+
+
+def in_range(ts: Column, start: dt.datetime | None, end: dt.datetime | None) -> Column:
+    """True for times from ``start`` to the end of the second ``end``; an open range takes null times too."""
+    inside = F.lit(True)
     if start is not None:
-        df = df.where(F.col(time_col) >= F.lit(_utc(start)))
+        inside = inside & (ts >= F.lit(_utc(start)))
     if end is not None:
-        df = df.where(F.col(time_col) < F.lit(_utc(end) + dt.timedelta(seconds=1)))
-    return df
+        inside = inside & (ts < F.lit(_utc(end) + dt.timedelta(seconds=1)))
+    return inside
 
 
 def _utc(t: dt.datetime) -> dt.datetime:
@@ -273,6 +282,29 @@ def top_models(usage: DataFrame, k: int = 15) -> DataFrame:
     ).orderBy("rank")
 
 
+def usage_corrections(stored: DataFrame, offered: DataFrame, prices: DataFrame) -> DataFrame:
+    """Stored rows that the last offer of their id contradicts, with the change that a correction would bring."""
+    compared = ("model_name", *TOKEN_KINDS, "total_tokens")
+    last = offered.groupBy("id").agg(F.max_by(F.struct("provider_id", *compared), "offer_seq").alias("r")).select("id", "r.*")
+
+    def priced(rows: DataFrame, side: str) -> DataFrame:
+        units = F.col("input_units") + F.col("cached_units") + F.col("output_units")
+        return with_cost_units(rows, prices).withColumns({side: F.struct(*compared), f"{side}_units": units}).drop(*compared)
+
+    def change(*kinds: str) -> Column:
+        total = lambda side: reduce(Column.__add__, [F.col(f"{side}.{k}") for k in kinds])
+        return total("offered") - total("stored")
+
+    before = priced(stored.select("id", "provider_id", "session_id", *compared), "stored")
+    after = priced(last, "offered").select("id", "offered", "offered_units")
+    both = before.join(after, "id").where(~F.col("stored").eqNullSafe(F.col("offered")))
+    return both.select(
+        "id", "provider_id", "session_id", F.col("stored.model_name").alias("stored_model"), F.col("offered.model_name").alias("offered_model"),
+        change("input_tokens").alias("input_change"), change("output_tokens").alias("output_change"), change("cached_tokens").alias("cached_change"),
+        change("reasoning_tokens", "thoughts_tokens", "tool_tokens").alias("other_change"), change("total_tokens").alias("total_change"),
+        dollars(F.col("offered_units") - F.col("stored_units")).alias("cost_change"))
+
+
 def session_costs(usage: DataFrame, prices: DataFrame) -> DataFrame:
     """Per session: estimated cost, token total and the first and last event time."""
     u = usage.select("session_id", "provider_id", "model_name", "ts", *TOKEN_KINDS, "total_tokens")

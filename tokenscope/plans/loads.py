@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tokenscope import PROVIDERS
-from tokenscope.operators import backfill, health, ingest, logs, manifest, merge, probes, retention
+from tokenscope.functions.columns import not_blank
+from tokenscope.operators import backfill, health, ingest, logs, manifest, merge, pricing, probes, projects, retention
 from tokenscope.operators.logs import DEFAULT_AS_OF
 from tokenscope.operators.merge import QUOTA_COLUMNS, USAGE_COLUMNS
 from tokenscope.operators.sessions_report import SESSION_COLUMNS
@@ -203,6 +204,14 @@ def safe_usage_metadata(spark: SparkSession, folder: str, as_of: dt.datetime = D
     return parsed.usage.select("provider_id", "source_file", "line_no", "external_event_id", "raw_data")
 
 
+def user_costs(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Sessions, tokens and estimated cost per home folder and provider, straight from the logs."""
+    t = Tables(spark, folder)
+    parsed = ingest.parse_logs(logs.find_log_files(t.file_lines), t.file_lines, PROVIDERS, as_of)
+    usage = ingest.first_per_id(ingest.attach_sessions(parsed.usage, parsed.sessions, as_of))
+    return projects.costs_by_home(usage, pricing.price_table(t.price_list))
+
+
 # ---------------------------------------------------------------- sessions and usage merges
 
 def upsert_sessions(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -232,14 +241,16 @@ def append_usage(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- quotas
 
 def all_quota_samples(payloads: DataFrame, providers: list[str]) -> DataFrame:
+    """The samples of all payloads of some providers; ``entry`` is a sample's place among those of one name in its payload."""
     parsers = {"claude": probes.claude_quotas, "codex": probes.codex_quotas,
                "copilot": probes.copilot_quotas, "gemini": probes.gemini_quotas}
     out = None
     for p in providers:
-        rows = parsers[p](payloads).select(*probes.SAMPLE_COLUMNS)
+        entry = F.col("bucket_index") if p == "gemini" else F.lit(0)
+        rows = parsers[p](payloads).select(*probes.SAMPLE_COLUMNS, entry.alias("entry"))
         out = rows if out is None else out.unionByName(rows)
     if out is None:
-        return payloads.sparkSession.createDataFrame([], probes.claude_quotas(payloads).select(*probes.SAMPLE_COLUMNS).schema)
+        return payloads.sparkSession.createDataFrame([], probes.claude_quotas(payloads).select(*probes.SAMPLE_COLUMNS, F.lit(0).alias("entry")).schema)
     return out
 
 
@@ -251,10 +262,15 @@ def probe_samples(payloads: DataFrame, providers: list[str], load_time: dt.datet
         F.sha2(F.concat_ws(":", *[c.cast("string") for c in key]), 256).alias("id"),
         *[c for c in QUOTA_COLUMNS if c not in ("id", "raw_data", "created_at")],
         F.to_json(F.struct("payload_id")).alias("raw_data"), F.lit(load_time).alias("created_at"),
-        "payload_id",
+        "payload_id", "entry",
     )
 
 
+NO_QUOTA = "no quota data"
+#: Among new samples with one key the last by this order wins.
+PROBE_ORDER = ("payload_id", "entry")
+
+
 def quota_probe_load(spark: SparkSession, folder: str, out_dir: str | None = None,
                      load_time: dt.datetime | None = None) -> DataFrame:
     """Next samples table after merging the captured responses of enabled providers.
@@ -267,18 +283,51 @@ def quota_probe_load(spark: SparkSession, folder: str, out_dir: str | None = Non
     load_time = load_time or _now()
     providers = enabled_providers(t.provider_settings)
     new = probe_samples(t.quota_payloads, providers, load_time)
-    nxt = merge.replace_quotas(t.quota_samples, new, F.col("payload_id"))
+    nxt = merge.replace_quotas(t.quota_samples, new, F.struct(*PROBE_ORDER))
     nxt.write.parquet(f"{out_dir}/quota_samples")
     payloads = t.quota_payloads.where(F.col("provider_id").isin(*providers))
-    got = new.groupBy("account_id", "provider_id").agg(F.count("*").alias("_n"))
-    runs = payloads.select("account_id", "provider_id").distinct().join(got, ["account_id", "provider_id"], "left")
-    runs.select("account_id", "provider_id", F.lit("probe").alias("operation"), F.lit(load_time).alias("ts"),
-                (F.coalesce("_n", F.lit(0)) > 0).alias("ok"), F.lit(None).cast("long").alias("parse_failures"),
-                F.when(F.coalesce("_n", F.lit(0)) == 0, F.lit("no readable quota in responses")).alias("error"),
-                ).write.parquet(f"{out_dir}/sync_runs")
+    load_runs(payloads, new, load_time).write.parquet(f"{out_dir}/sync_runs")
     return spark.read.parquet(f"{out_dir}/quota_samples")
 
 
+def load_runs(payloads: DataFrame, samples: DataFrame, load_time: dt.datetime) -> DataFrame:
+    """One run per account and provider of the payloads, good if they gave any sample."""
+    pair = ["account_id", "provider_id"]
+    got = samples.select(*pair).distinct().withColumn("ok", F.lit(True))
+    runs = payloads.select(*pair).distinct().join(got, pair, "left").withColumn("ok", F.coalesce("ok", F.lit(False)))
+    return runs.select(*pair, F.lit("probe").alias("operation"), F.lit(load_time).alias("ts"), "ok",
+                       F.lit(None).cast("long").alias("parse_failures"), F.when(~F.col("ok"), NO_QUOTA).alias("error"))
+
+
+def log_probe_runs(attempts: DataFrame, payloads: DataFrame, settings: DataFrame, stored_runs: DataFrame, out_dir: str) -> DataFrame:
+    """How each quota probe of the enabled providers ended; also written as the next segment of the run log.
+
+    ``{out_dir}/sync_runs`` gets rows like ``stored_runs``, with run ids above all stored ones. Returns one row
+    per attempt, with the number of samples its response gave.
+    """
+    enabled = settings.where("enabled").select("provider_id")
+    found = all_quota_samples(payloads, enabled_providers(settings)).groupBy("provider_id", "payload_id").agg(F.count("*").alias("found"))
+    tried = attempts.join(enabled, "provider_id", "left_semi").join(found, ["provider_id", "payload_id"], "left")
+    error = (F.when(not_blank(F.col("error")), F.col("error"))
+             .when(F.col("http_status") >= 400, F.concat(F.lit("HTTP "), F.col("http_status").cast("string")))
+             .when(F.col("found").isNull(), NO_QUOTA))
+    first, last = attempts.select(F.min("attempt_id")).scalar(), stored_runs.select(F.max("run_id")).scalar()
+    runs = tried.withColumn("error", error).select(
+        (F.coalesce(last, F.lit(0)) + 1 + F.col("attempt_id") - first).alias("run_id"), "account_id", "provider_id", F.lit("probe").alias("operation"), "ts",
+        F.col("error").isNull().alias("ok"), F.lit(None).cast("long").alias("parse_failures"), "error", "attempt_id",
+        F.when(F.col("error").isNull(), F.col("found")).otherwise(0).alias("quota_rows"))
+    runs.write.parquet(f"{out_dir}/probe_runs")
+    ended = attempts.sparkSession.read.parquet(f"{out_dir}/probe_runs")
+    ended.select(*stored_runs.columns).write.parquet(f"{out_dir}/sync_runs")
+    return ended.select("attempt_id", "account_id", "provider_id", "ts", "ok", "error", "quota_rows")
+
+
+def probe_run_log(spark: SparkSession, folder: str) -> DataFrame:
+    """How each quota probe ended, with its HTTP status or error."""
+    t = Tables(spark, folder)
+    return log_probe_runs(t.probe_attempts, t.quota_payloads, t.provider_settings, t.sync_runs, new_work_path(spark, "probe_run_log"))
+
+
 def archive_quotas(spark: SparkSession, folder: str, as_of: dt.datetime = RETENTION_AS_OF) -> DataFrame:
     return retention.archive_quotas(Tables(spark, folder).quota_samples, as_of, 30)
 

@@ -30,6 +30,11 @@ def claude_usage(spark: SparkSession, folder: str) -> DataFrame:
     return claude.claude_usage(_session_lines(Tables(spark, folder), "claude")).drop("raw_data")
 
 
+def claude_usage_counters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every counter that Claude logs with a message, without any text."""
+    return claude.usage_counters(claude.claude_usage(_session_lines(Tables(spark, folder), "claude")))
+
+
 def claude_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return claude.claude_sessions(_session_lines(Tables(spark, folder), "claude"))
 

@@ -510,6 +510,68 @@ LEFT JOIN times t ON t.source_file = l.source_file
 LEFT JOIN marks m ON m.source_file = l.source_file"""
 
 
+_RANGES = """ranges AS (SELECT * FROM (VALUES
+    ('24h', TIMESTAMPTZ '2026-12-31 00:00:00+00', 13), ('7d', TIMESTAMPTZ '2026-12-25 00:00:00+00', 13),
+    ('30d', TIMESTAMPTZ '2026-12-02 00:00:00+00', 10), ('all', NULL, 10)) r(range_name, since, width))"""
+
+USAGE_BY_RANGE_SQL = f"""WITH {PRICED_CTE}, {PROJECTS_CTE}, {_RANGES},
+items AS (SELECT 'provider' AS report, provider_id AS item, * FROM priced
+          UNION ALL SELECT 'model', model_name, * FROM priced
+          UNION ALL SELECT 'project', w.project_key, p.* FROM priced p JOIN uwp w ON w.id = p.id)
+SELECT range_name, report, left({UTC_HOUR}, width) AS bucket, provider_id, item,
+       CAST(sum(billable_input_tokens) AS BIGINT) AS input_tokens, CAST(sum(output_tokens) AS BIGINT) AS output_tokens,
+       CAST(sum(cached_tokens) AS BIGINT) AS cached_tokens, CAST(sum(reasoning_tokens) AS BIGINT) AS reasoning_tokens,
+       CAST(sum(thoughts_tokens) AS BIGINT) AS thoughts_tokens, CAST(sum(tool_tokens) AS BIGINT) AS tool_tokens,
+       CAST(sum(total_tokens) AS BIGINT) AS total_tokens, count(DISTINCT session_id) AS session_count,
+       CAST(sum(in_units + ca_units + out_units) AS DOUBLE) / 1e6 AS estimated_cost
+FROM items JOIN ranges ON since IS NULL OR (ts >= since AND ts < TIMESTAMPTZ '2027-01-01 00:00:01+00')
+GROUP BY ALL"""
+
+LIST_SESSIONS_PAGE_SQL = """WITH named AS (
+    SELECT unnest(list_filter(['recent', 'provider', 'project', 'combined'], lambda f: CASE f
+               WHEN 'project' THEN coalesce(project_name = 'scheduler', false)
+               WHEN 'combined' THEN coalesce(provider_id = 'copilot' AND project_name = 'scheduler' AND model_name = 'gpt-6-mini', false)
+               ELSE coalesce(last_seen_at >= TIMESTAMPTZ '2026-12-02 00:00:00+00' AND last_seen_at < TIMESTAMPTZ '2027-01-01 00:00:01+00', false)
+                    AND (f = 'recent' OR provider_id = 'claude') END)) AS filter_name, * FROM agent_sessions),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY filter_name ORDER BY last_seen_at DESC NULLS LAST, id) AS rank,
+                  count(*) OVER (PARTITION BY filter_name) AS session_count FROM named)
+SELECT filter_name, CAST((rank + 4) // 5 AS INTEGER) AS page, CAST(rank AS INTEGER) AS rank, session_count,
+       (session_count + 4) // 5 AS page_count, id, provider_id, external_session_id, model_name, project_path, project_name,
+       created_at, last_seen_at, metadata
+FROM ranked"""
+
+QUOTA_LIMIT_EPISODES_SQL = """WITH near AS (
+    SELECT *, lead(ts) OVER s AS next_ts, used_percent >= 95 AS at_limit,
+           coalesce(lag(used_percent) OVER s >= 95 AND coalesce(ts < lag(resets_at) OVER s, true), false) AS goes_on
+    FROM quota_samples WHERE used_percent IS NOT NULL
+    WINDOW s AS (PARTITION BY account_id, provider_id, quota_name ORDER BY ts, id)),
+numbered AS (
+    SELECT *, sum(CASE WHEN goes_on THEN 0 ELSE 1 END) OVER (PARTITION BY account_id, provider_id, quota_name ORDER BY ts, id) AS episode
+    FROM near WHERE at_limit)
+SELECT account_id, provider_id, quota_name, CAST(episode AS INTEGER) AS episode_no, min(ts) AS started_at, max(ts) AS last_seen_at,
+       least(arg_max(struct_pack(v := resets_at), (ts, id)).v, arg_max(struct_pack(v := next_ts), (ts, id)).v) AS ended_at,
+       count(*) AS sample_count, max(used_percent) AS peak_used
+FROM numbered GROUP BY account_id, provider_id, quota_name, episode"""
+
+USAGE_CORRECTIONS_SQL = f"""WITH {PRICES_CTE},
+offers AS (SELECT * FROM usage_batch QUALIFY row_number() OVER (PARTITION BY id ORDER BY offer_seq DESC) = 1),
+sides AS (SELECT 'stored' AS side, * EXCLUDE (created_at) FROM token_usage
+          UNION ALL BY NAME SELECT 'offered' AS side, * EXCLUDE (offer_seq, created_at) FROM offers),
+costs AS (
+    SELECT u.*, (CASE WHEN lower(u.provider_id) = 'codex' THEN greatest(u.input_tokens - u.cached_tokens, 0) ELSE u.input_tokens END
+                 * coalesce(p.input_1m, 0) + u.cached_tokens * coalesce(p.cached_1m, 0) + u.output_tokens * coalesce(p.output_1m, 0)) AS units
+    FROM sides u LEFT JOIN prices p ON lower(u.provider_id) = p.provider_id AND lower(u.model_name) = p.model_name)
+SELECT s.id, s.provider_id, s.session_id, s.model_name AS stored_model, o.model_name AS offered_model,
+       o.input_tokens - s.input_tokens AS input_change, o.output_tokens - s.output_tokens AS output_change,
+       o.cached_tokens - s.cached_tokens AS cached_change,
+       o.reasoning_tokens + o.thoughts_tokens + o.tool_tokens - s.reasoning_tokens - s.thoughts_tokens - s.tool_tokens AS other_change,
+       o.total_tokens - s.total_tokens AS total_change, CAST(o.units - s.units AS DOUBLE) / 1e6 AS cost_change
+FROM costs s JOIN costs o ON o.id = s.id AND s.side = 'stored' AND o.side = 'offered'
+WHERE (s.model_name, s.input_tokens, s.output_tokens, s.cached_tokens, s.reasoning_tokens, s.thoughts_tokens, s.tool_tokens, s.total_tokens)
+   IS DISTINCT FROM
+      (o.model_name, o.input_tokens, o.output_tokens, o.cached_tokens, o.reasoning_tokens, o.thoughts_tokens, o.tool_tokens, o.total_tokens)"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name to reference SQL."""
     return {
@@ -557,4 +619,8 @@ def reference_sql() -> dict[str, str]:
         "source_health": SOURCE_HEALTH_SQL,
         "changed_files": CHANGED_FILES_SQL,
         "next_manifest": NEXT_MANIFEST_SQL,
+        "usage_by_range": USAGE_BY_RANGE_SQL,
+        "usage_corrections": USAGE_CORRECTIONS_SQL,
+        "list_sessions_page": LIST_SESSIONS_PAGE_SQL,
+        "quota_limit_episodes": QUOTA_LIMIT_EPISODES_SQL,
     }

@@ -7,8 +7,10 @@ DataFrame; nothing is collected. The parameters are the dashboard defaults.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tokenscope.operators import pricing, projects, quotas, sessions_report, usage
 from tokenscope.sources.tables import Tables
@@ -111,6 +113,12 @@ def top_sessions_by_cost(spark: SparkSession, folder: str) -> DataFrame:
     return usage.top_sessions_by_cost(t.token_usage, t.agent_sessions, _prices(t), 20)
 
 
+def usage_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored usage that a later read of the logs contradicts; loads never overwrite it."""
+    t = Tables(spark, folder)
+    return usage.usage_corrections(t.token_usage, t.usage_batch, _prices(t))
+
+
 # ---------------------------------------------------------------- projects and sessions
 
 def usage_with_project(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,10 +146,33 @@ def approx_project_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return projects.approx_project_sessions(t.token_usage, t.agent_sessions)
 
 
+def usage_by_range(spark: SparkSession, folder: str, as_of: dt.datetime = DASHBOARD_AS_OF) -> DataFrame:
+    """Provider, model and project reports for every range of the dashboard."""
+    t = Tables(spark, folder)
+    return projects.usage_by_range(t.token_usage, t.agent_sessions, _prices(t), as_of)
+
+
 def list_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return sessions_report.list_sessions(Tables(spark, folder).agent_sessions)
 
 
+#: Example filters of the session list, by name.
+SESSION_FILTERS = {
+    "recent": {"start": DASHBOARD_AS_OF - dt.timedelta(days=30), "end": DASHBOARD_AS_OF},
+    "provider": {"start": DASHBOARD_AS_OF - dt.timedelta(days=30), "end": DASHBOARD_AS_OF, "provider_id": "claude"},
+    "project": {"project_name": "scheduler"},
+    "combined": {"provider_id": "copilot", "project_name": "scheduler", "model_name": "gpt-6-mini"},
+}
+
+
+def list_sessions_page(spark: SparkSession, folder: str) -> DataFrame:
+    """The session list in pages of five, under several filters."""
+    sessions = Tables(spark, folder).agent_sessions
+    lists = [sessions_report.session_pages(sessions, **scope).select(F.lit(name).alias("filter_name"), "*")
+             for name, scope in SESSION_FILTERS.items()]
+    return reduce(DataFrame.unionByName, lists)
+
+
 def activity_summary(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return sessions_report.activity_summary(t.agent_sessions, t.token_usage, t.provider_settings)
@@ -194,6 +225,11 @@ def quota_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return quotas.quota_alerts(quotas.visible_quotas(quotas.latest_quotas(Tables(spark, folder).quota_samples)))
 
 
+def quota_limit_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """When and how long each account sat at a quota's limit."""
+    return quotas.limit_episodes(Tables(spark, folder).quota_samples)
+
+
 def quota_series(spark: SparkSession, folder: str) -> DataFrame:
     return quotas.quota_series(_history(Tables(spark, folder)))
 

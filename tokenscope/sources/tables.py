@@ -13,7 +13,7 @@ from tokenscope.session import apply_session_conf
 TABLES = (
     "file_lines", "log_files", "file_marks", "quota_payloads", "quota_samples",
     "quota_hourly", "agent_sessions", "token_usage", "usage_batch", "price_list",
-    "provider_settings", "sync_runs",
+    "provider_settings", "sync_runs", "probe_attempts",
 )
 
 
