@@ -21,17 +21,17 @@ JSON_SCALARS = st.one_of(
 
 
 def readable(value):
-    """Whole numbers, also as text; fractions are cut; anything else and negatives are 0."""
+    """Whole numbers, also as text; fractions are cut; true is 1; anything else and negatives are 0."""
     if isinstance(value, str) and re.fullmatch(r"\s*[+-]?[0-9]+\s*", value, re.ASCII):
         value = int(value)
-    return max(0, int(value)) if type(value) in (int, float) else 0
+    return max(0, int(value)) if type(value) in (int, float, bool) else 0
 
 
 @settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(values=st.lists(JSON_SCALARS, min_size=1, max_size=30))
 def test_counter_matches_plain_python(spark, values):
     docs = [(i, json.dumps({"x": v})) for i, v in enumerate(values)]
-    df = spark.createDataFrame(docs, "i int, line string").select("i", counter(parse_json(F.col("line")), "$.x").alias("c"))
+    df = spark.createDataFrame(docs, "i int, line string").select("i", parse_json(F.col("line")).alias("v")).select("i", counter("v", "$.x").alias("c"))
     got = {r.i: r.c for r in df.collect()}
     assert got == {i: readable(v) for i, v in enumerate(values)}
 
