@@ -58,6 +58,13 @@ def test_repeated_rows_null_ids_and_empty_tables(spark):
     assert near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_unrelated_texts_without_ids_or_with_one_id_all_stay(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(30)) for name in "abcdef"]
+    rows = [(None, t, "x") for t in texts[:3]] + [(5, t, "x") for t in texts[3:]] + [(None, texts[0].upper(), "x"), (None, texts[3], "x")]
+    kept = [(r.doc_id, r.text.lower()) for r in drop_near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()]
+    assert sorted(kept, key=str) == sorted([(None, t) for t in texts[:3]] + [(5, t) for t in texts[3:]], key=str)
+
+
 def test_components_of_a_chain_and_a_ring(spark):
     pairs = [(i, i + 1) for i in range(20, 60)] + [(1, 2), (2, 3), (3, 1), (7, 7), (2, 1)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(pairs, "x long, y long")).collect()}

@@ -134,16 +134,8 @@ def link_members(sets: list[np.ndarray], sketches: np.ndarray, side: np.ndarray,
     return links
 
 
-def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT, block: int = BLOCK) -> DataFrame:
-    """The group of every document, given ``doc_id`` and ``text`` (other columns are ignored).
-
-    Words are lower-cased (A-Z). Documents are linked when
-    100 * |common shingles| >= ``percent`` * |all shingles of both|. Returns one row per input row:
-    ``doc_id``, ``text_key`` (hash of the text), ``n_shingles`` and ``component_id``, the smallest
-    ``doc_id`` of the group. Null, empty and blank texts have no shingles and form a group each;
-    repeated rows fall into one group; an empty table gives an empty table. A null ``doc_id`` counts
-    as larger than any other.
-    """
+def _grouped(docs: DataFrame, percent: int, block: int) -> DataFrame:
+    """``doc_id``, ``text_key``, ``n_shingles`` and ``class`` of every document; a group shares one class, and texts without words have none."""
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     signatures = materialize(docs.mapInArrow(_signatures, "doc_id long, text_key long, n_shingles long, digest binary, bands array<long>, sketch binary"), "signatures")
@@ -179,8 +171,21 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT, block: int =
 
     links = meetings.withColumn("task", task).groupBy("task").applyInArrow(compare, "one binary, other binary")
     groups = connected_components(links)
-    grouped = signatures.join(groups, signatures.digest == groups.node, "left").select(
+    return signatures.join(groups, signatures.digest == groups.node, "left").select(
         "doc_id", "text_key", "n_shingles", F.coalesce("component", "digest").alias("class"))
+
+
+def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT, block: int = BLOCK) -> DataFrame:
+    """The group of every document, given ``doc_id`` and ``text`` (other columns are ignored).
+
+    Words are lower-cased (A-Z). Documents are linked when
+    100 * |common shingles| >= ``percent`` * |all shingles of both|. Returns one row per input row:
+    ``doc_id``, ``text_key`` (hash of the text), ``n_shingles`` and ``component_id``, the smallest
+    ``doc_id`` of the group. Null, empty and blank texts have no shingles and form a group each;
+    repeated rows fall into one group; an empty table gives an empty table. A null ``doc_id`` counts
+    as larger than any other.
+    """
+    grouped = _grouped(docs, percent, block)
     smallest = grouped.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("smallest"))
     return grouped.join(smallest, "class", "left").select("doc_id", "text_key", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id"))
 
@@ -188,13 +193,16 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT, block: int =
 def drop_near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """The documents that stay when each near-duplicate group keeps only its smallest ``doc_id``.
 
-    All columns of ``docs`` stay as they are. Documents without words all stay, but for repeated rows.
+    All columns of ``docs`` stay as they are. Of different texts with that ``doc_id``, one stays; a null
+    ``doc_id`` stays only in a group without any other. Documents without words all stay, but for repeated rows.
     """
     key = free_name(docs, "text_key")
-    stay = near_duplicate_groups(docs, percent).where("doc_id <=> component_id").groupBy("component_id", "n_shingles").agg(F.min("text_key").alias("stay_key")) \
-        .withColumnRenamed("component_id", "stay_id").drop("n_shingles")
+    alone = lambda name: F.when(F.col("class").isNull(), F.col(name))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_key")).alias("first")
+    stay = _grouped(docs, percent, BLOCK).groupBy("class", alone("doc_id").alias("own_id"), alone("text_key").alias("own_key")).agg(first) \
+        .select(F.col("first.doc_id").alias("stay_id"), F.col("first.text_key").alias("stay_key"))
     keyed = docs.withColumn(key, F.xxhash64("text"))
-    kept = keyed.join(stay.distinct(), keyed.doc_id.eqNullSafe(F.col("stay_id")) & (F.col(key) == F.col("stay_key")), "left_semi")
+    kept = keyed.join(stay, keyed.doc_id.eqNullSafe(F.col("stay_id")) & (F.col(key) == F.col("stay_key")), "left_semi")
     return kept.dropDuplicates(["doc_id", key]).drop(key)
 
 
