@@ -29,8 +29,8 @@ def quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies."""
-    return drop_near_duplicates(docs)
+    """One document of each group of near copies, which share four fifths of their shingles or more."""
+    return drop_near_duplicates(docs, percent=80)
 
 
 def shared_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

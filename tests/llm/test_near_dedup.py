@@ -5,8 +5,9 @@ from __future__ import annotations
 import random
 import re
 
+from corpus_pipeline import near_duplicates
 from tokenscope.llm.components import connected_components
-from tokenscope.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
+from tokenscope.llm.near_dedup import bands_for, drop_near_duplicates, near_duplicate_groups
 
 SCHEMA = "doc_id long, text string, text_key string"
 
@@ -65,6 +66,15 @@ def test_unrelated_texts_without_ids_or_with_one_id_all_stay(spark):
     assert sorted(kept, key=str) == sorted([(None, t) for t in texts[:3]] + [(5, t) for t in texts[3:]], key=str)
 
 
+def test_training_data_keeps_no_copies_at_four_fifths(spark):
+    words = [f"w{i}" for i in range(104)]
+    texts = [" ".join(words), " ".join(words[:90] + ["x"] + words[91:98] + ["y"] + words[99:]), " ".join(words[:70])]
+    assert 0.8 <= len(shingles(texts[0]) & shingles(texts[1])) / len(shingles(texts[0]) | shingles(texts[1])) < 0.85
+    docs = spark.createDataFrame([(i, t, "own") for i, t in enumerate(texts)], SCHEMA)
+    assert sorted(r.doc_id for r in near_duplicates(spark, docs, "").collect()) == [0, 2]
+    assert all((1 - (p / 100) ** 5) ** bands_for(p) <= 1e-6 for p in (70, 80, 85, 95))
+
+
 def test_components_of_a_chain_and_a_ring(spark):
     pairs = [(i, i + 1) for i in range(20, 60)] + [(1, 2), (2, 3), (3, 1), (7, 7), (2, 1)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(pairs, "x long, y long")).collect()}

@@ -13,13 +13,14 @@ connected components of these links. The steps:
    out are confirmed on the full shingle sets, unless other links already join them.
 5. Components of the confirmed links are the groups.
 
-With 24 bands of 5 samples, a pair at the default threshold shares no band with probability
-below one in a million; inside a family all pairs are screened, whether they share a band or not.
+The number of bands follows the threshold, so that a pair at the threshold shares no band with
+probability below one in a million: 24 bands of 5 samples for 85 per cent, 35 for 80. Inside a family all pairs are screened, whether they share a band or not.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,13 +35,13 @@ from tokenscope.llm.words import gram_hashes, mix, split_words, word_hashes
 
 SHINGLE = 5
 PERCENT = 85
-BANDS, ROWS = 24, 5
+ROWS = 5                 # samples in a band
+MISSED = 1e-6            # most pairs at the threshold that may share no band
+SKETCHED = 120           # samples in a sketch
 SKETCH_BITS = 512
 #: How far below the threshold an estimate may lie: five standard deviations of 120 samples.
 MARGIN = 0.19
 BLOCK = 1000
-_FACTORS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
-_BAND = mix(np.arange(1000, 1000 + BANDS, dtype=np.uint64))[:, None]
 
 
 def shingle_sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -69,36 +70,46 @@ def shingle_sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return values[fresh], kept[starts + sizes] - kept[starts]
 
 
-def sketch(values: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def bands_for(percent: int) -> int:
+    """The number of bands that a threshold needs, and at least those that fill a sketch."""
+    shared = (percent / 100) ** ROWS
+    return max(SKETCHED // ROWS, math.ceil(math.log(MISSED) / math.log1p(-shared)) if shared < 1 else 1)
+
+
+def sketch(values: np.ndarray, sizes: np.ndarray, n_bands: int) -> tuple[np.ndarray, np.ndarray]:
     """Band keys (texts x bands) and odd sketches (texts x bytes) of non-empty sets."""
     starts = np.cumsum(sizes) - sizes
-    least = np.stack([np.minimum.reduceat(values * f, starts) for f in _FACTORS])
-    samples = mix(least ^ _FACTORS[:, None])
-    bands = mix(samples.reshape(BANDS, ROWS, -1).sum(1, dtype=np.uint64) + _BAND)
-    place = np.arange(len(sizes)) * SKETCH_BITS + (samples % np.uint64(SKETCH_BITS)).astype(np.int64)
+    factors = mix(np.arange(1, n_bands * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
+    least = np.stack([np.minimum.reduceat(values * f, starts) for f in factors])
+    samples = mix(least ^ factors[:, None])
+    bands = mix(samples.reshape(n_bands, ROWS, -1).sum(1, dtype=np.uint64) + mix(np.arange(1000, 1000 + n_bands, dtype=np.uint64))[:, None])
+    place = np.arange(len(sizes)) * SKETCH_BITS + (samples[:SKETCHED] % np.uint64(SKETCH_BITS)).astype(np.int64)
     odd = np.bincount(place.ravel(), minlength=len(sizes) * SKETCH_BITS) & 1
     return bands.T, np.packbits(odd.astype(bool).reshape(-1, SKETCH_BITS), axis=1)
 
 
 def most_different_bits(percent: int) -> int:
     """The number of differing sketch bits expected at the lowest similarity worth confirming."""
-    differing = 2 * BANDS * ROWS * (1 - percent / 100 + MARGIN)
+    differing = 2 * SKETCHED * (1 - percent / 100 + MARGIN)
     return int(SKETCH_BITS / 2 * (1 - (1 - 2 / SKETCH_BITS) ** differing)) + 1
 
 
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in bounded(batches, "text", 1 << 18):
-        values, sizes = shingle_sets(batch["text"])
-        full = np.flatnonzero(sizes)
-        bands, odd = sketch(values, sizes[full]) if len(full) else (np.zeros((0, BANDS), np.uint64), np.zeros((0, SKETCH_BITS // 8), np.uint8))
-        ends = np.cumsum(sizes)
-        digests, keys, bits = [None] * len(batch), [None] * len(batch), [None] * len(batch)
-        for k, i in enumerate(full.tolist()):
-            digests[i] = xxhash.xxh3_128_digest(values[ends[i] - sizes[i]:ends[i]])
-            keys[i], bits[i] = bands[k].view(np.int64), odd[k].tobytes()
-        yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], batch["text_key"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(keys, pa.list_(pa.int64())), pa.array(bits, pa.binary())],
-            ["doc_id", "text_key", "n_shingles", "digest", "bands", "sketch"])
+def _signatures(n_bands: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded(batches, "text", 1 << 18):
+            values, sizes = shingle_sets(batch["text"])
+            full = np.flatnonzero(sizes)
+            bands, odd = sketch(values, sizes[full], n_bands) if len(full) else (np.zeros((0, n_bands), np.uint64), np.zeros((0, SKETCH_BITS // 8), np.uint8))
+            ends = np.cumsum(sizes)
+            digests, keys, bits = [None] * len(batch), [None] * len(batch), [None] * len(batch)
+            for k, i in enumerate(full.tolist()):
+                digests[i] = xxhash.xxh3_128_digest(values[ends[i] - sizes[i]:ends[i]])
+                keys[i], bits[i] = bands[k].view(np.int64), odd[k].tobytes()
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], batch["text_key"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(keys, pa.list_(pa.int64())), pa.array(bits, pa.binary())],
+                ["doc_id", "text_key", "n_shingles", "digest", "bands", "sketch"])
+
+    return sign
 
 
 def link_members(sets: list[np.ndarray], sketches: np.ndarray, side: np.ndarray, percent: int) -> list[tuple[int, int]]:
@@ -138,7 +149,7 @@ def _grouped(docs: DataFrame, percent: int, block: int) -> DataFrame:
     """``doc_id``, ``text_key``, ``n_shingles`` and ``class`` of every document; a group shares one class, and texts without words have none."""
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-    signatures = materialize(docs.mapInArrow(_signatures, "doc_id long, text_key long, n_shingles long, digest binary, bands array<long>, sketch binary"), "signatures")
+    signatures = materialize(docs.mapInArrow(_signatures(bands_for(percent)), "doc_id long, text_key long, n_shingles long, digest binary, bands array<long>, sketch binary"), "signatures")
 
     classes = signatures.where("digest is not null").dropDuplicates(["digest"])
     buckets = classes.select("digest", F.explode("bands").alias("band"))
