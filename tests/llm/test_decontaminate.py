@@ -23,3 +23,11 @@ def test_leaks(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [3, 4, 5, 6, 12, 14, 15]
     assert find_leaks(docs.limit(0), items).count() == 0
     assert drop_leaks(docs, items.limit(0)).count() == docs.count()
+
+
+def test_two_values_may_become_equal(spark):
+    question = "Tom picks 3 apples before lunch and then finds 5 more under the old tree, so how many apples does he carry home?"
+    items = spark.createDataFrame([(1, question)], "item_id long, text string")
+    texts = [question.replace("3", "4").replace("5", "4"), question.replace("5", "3")]
+    docs = spark.createDataFrame([(i, FILL + t) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {(r.doc_id, r.same_values) for r in find_leaks(docs, items).collect()} == {(0, False), (1, False)}

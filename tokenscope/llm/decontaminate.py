@@ -2,7 +2,8 @@
 
 Questions and documents become templates (see ``templates``). Windows of both meet in a hash
 join. A document holds a question if enough windows match in one alignment and the slots are
-consistent: each value of the question stands for one value of the document, and the reverse.
+consistent: each value of the question stands for one value of the document. Two values may become
+equal, as when 3 apples and 5 more turn into 4 apples and 4 more.
 
 Most windows of a corpus occur in no question. A bitmap of fixed size, made from the hashes of
 the questions' windows, keeps them from leaving the scan; it only ever lets too many through.
@@ -71,8 +72,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     matched = hits.join(asked, "content").withColumn("shift", F.col("at") - F.col("item_at"))
     aligned = matched.groupBy(*pair).agg(
         F.count(F.lit(1)).alias("windows"), F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("values"))
-    different = lambda side: F.size(F.array_distinct(F.transform("values", lambda v: v[side])))
-    consistent = (different("item_slots") == F.size("values")) & (different("slots") == F.size("values"))
+    consistent = F.size(F.array_distinct(F.transform("values", lambda v: v["item_slots"]))) == F.size("values")
     enough = F.col("windows") >= F.least(F.lit(ENOUGH), F.ceil(F.col("size") * ENOUGH_SHARE))
     same = F.forall("values", lambda v: v["item_slots"] == v["slots"])
     return aligned.where(enough & consistent).groupBy("doc_id", "text_key", "item_id").agg(F.max("windows").alias("windows"), F.max(same).alias("same_values"))
