@@ -31,3 +31,11 @@ def test_two_values_may_become_equal(spark):
     texts = [question.replace("3", "4").replace("5", "4"), question.replace("5", "3")]
     docs = spark.createDataFrame([(i, FILL + t) for i, t in enumerate(texts)], "doc_id long, text string")
     assert {(r.doc_id, r.same_values) for r in find_leaks(docs, items).collect()} == {(0, False), (1, False)}
+
+
+def test_exact_copies_of_short_questions_and_of_mere_numbers(spark):
+    questions = ["Compute 12 + 35 * 4 - 18 / 3 + 7", "What is the capital of France?", "Add 1 2 3 4 5 6 7 8 9 10 11 12 13 14 15 16 17"]
+    items = spark.createDataFrame(list(enumerate(questions)), "item_id long, text string")
+    texts = [FILL + questions[0], f'He asked "{questions[1]}" and left', "A Title\n" + questions[2] + " " + FILL, questions[0].replace("18", "19"), questions[2][:-3], "What is the capital of"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {(r.doc_id, r.item_id, r.same_values) for r in find_leaks(docs, items).collect()} == {(0, 0, True), (1, 1, True), (2, 2, True)}

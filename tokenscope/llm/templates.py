@@ -1,17 +1,19 @@
 """Texts as templates: numbers, units and names become typed placeholders.
 
 ``Anna paid 12 euros`` and ``Anna paid 7 dollars`` are one template. What stood at a
-placeholder is kept beside it as a slot value.
+placeholder is kept beside it as a slot value. Whole texts are also compared word by word, as some
+have too few words beside their placeholders.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
-from tokenscope.llm.words import Words, gram_hashes, split_words, word_hashes
+from tokenscope.llm.words import Words, gram_hashes, mix, split_words, word_hashes
 
 #: Words that are a unit when they follow a number.
 UNITS = """% $ € £ cent cents dollar dollars euro euros pound pounds mm cm m km inch inches foot feet yard yards mile miles mg g kg ton tons ounce ounces oz lb lbs
@@ -34,6 +36,16 @@ class Windows:
     slots: list[np.ndarray]
 
 
+@dataclass
+class PlainWords:
+    """The words of a batch of texts without case and outer punctuation: hash, text number, placeholder kind (0 for none), and whether a word goes on a name."""
+
+    value: np.ndarray
+    owner: np.ndarray
+    kind: np.ndarray
+    joined: np.ndarray
+
+
 def _lower(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Lower-cased bytes, and where upper and lower case letters begin (ASCII and Latin-1 letters)."""
     after = np.append(data[1:], np.uint8(0)) if len(data) else data
@@ -44,8 +56,8 @@ def _lower(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return out, upper, _LOWER[data] | accented & (after >= 0x9F)
 
 
-def list_windows(column: pa.Array, wanted=None) -> Windows:
-    """The template windows of all texts; ``wanted`` chooses by hash. Null counts as an empty text.
+def plain_words(column: pa.Array) -> PlainWords:
+    """The words of all texts. Null counts as an empty text.
 
     Punctuation around words and case don't count. A word with a digit is a number. A capitalised
     word is a name, unless it begins a sentence; neighbouring names are one.
@@ -64,7 +76,7 @@ def list_windows(column: pa.Array, wanted=None) -> Windows:
     begins = first | np.append(True, closes[:-1])[:len(owner)]
     starts, ends, owner, begins = solid[from_[real]], ends[real], owner[real], begins[real]
     if not len(starts):
-        return Windows(*(np.zeros(0, np.int64),) * 2, np.zeros(0, np.uint64), [])
+        return PlainWords(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, bool))
     value = word_hashes(Words(data, words.text_starts, starts, ends, words.first))
     digits = np.append(0, np.cumsum(_DIGIT[data]))
     number = digits[ends] > digits[starts]
@@ -74,8 +86,15 @@ def list_windows(column: pa.Array, wanted=None) -> Windows:
     unit = follows & ~number & np.isin(value, _unit_hashes())
     kind = np.select([number, unit, name], [NUMBER, UNIT, NAME], np.uint64(0))
     joined = name & np.append(False, name[:-1] & (owner[1:] == owner[:-1]))
-    token = np.flatnonzero(~joined)
-    value, kind, owner = np.add.reduceat(value, token), kind[token], owner[token]
+    return PlainWords(value, owner, kind, joined)
+
+
+def list_windows(words: PlainWords, wanted=None) -> Windows:
+    """The template windows of all texts; ``wanted`` chooses by hash."""
+    if not len(words.value):
+        return Windows(*(np.zeros(0, np.int64),) * 2, np.zeros(0, np.uint64), [])
+    token = np.flatnonzero(~words.joined)
+    value, kind, owner = np.add.reduceat(words.value, token), words.kind[token], words.owner[token]
     grams = gram_hashes(np.where(kind == 0, value, kind), WINDOW)
     literal = np.append(0, np.cumsum(kind == 0))
     at = np.arange(len(grams))
@@ -87,5 +106,46 @@ def list_windows(column: pa.Array, wanted=None) -> Windows:
     return Windows(owner[at], at - np.searchsorted(owner, owner[at]), grams[at], slots)
 
 
+def _doubled(hashes: np.ndarray, most: int) -> Iterator[tuple[int, np.ndarray]]:
+    """The hashes of all runs of 1, 2, 4 and so on up to ``most`` words."""
+    size = 1
+    while size <= most and len(hashes):
+        yield size, hashes
+        n = max(0, len(hashes) - size)
+        hashes, size = mix(hashes[:n] * np.uint64(3) + hashes[size:size + n]), 2 * size
+
+
+def _run(hashes: np.ndarray, size: int, at: np.ndarray, length: int) -> np.ndarray:
+    """The hashes of runs of ``length`` words, from ``size`` to twice that: their first and last ``size`` words cover them."""
+    return mix(hashes[at] * np.uint64(5) + hashes[at + length - size] + np.uint64(length))
+
+
+def whole_texts(words: PlainWords) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Text number, word count, hash of the whole text, and hash of its longest beginning of 1, 2, 4 and so on words, for texts of at least ``WINDOW`` words."""
+    text, first, count = np.unique(words.owner, return_index=True, return_counts=True)
+    text, first, count = (x[count >= WINDOW] for x in (text, first, count))
+    whole, begin = np.zeros(len(text), np.uint64), np.zeros(len(text), np.uint64)
+    for size, hashes in _doubled(words.value, int(count.max(initial=0))):
+        for i in np.flatnonzero((count >= size) & (count < 2 * size)).tolist():
+            whole[i], begin[i] = _run(hashes, size, first[i:i + 1], int(count[i]))[0], hashes[first[i]]
+    return text, count, whole, begin
+
+
+def find_runs(words: PlainWords, lengths: list[int], wanted) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text number, first word and hash of the runs of the given lengths whose beginning and whole are ``wanted``."""
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64))]
+    for size, hashes in _doubled(words.value, max(lengths, default=0)):
+        own = [n for n in lengths if size <= n < 2 * size]
+        begins = np.flatnonzero(wanted(hashes)) if own else []
+        for length in own:
+            at = begins[begins + length <= len(words.value)]
+            at = at[words.owner[at] == words.owner[at + length - 1]]
+            content = _run(hashes, size, at, length)
+            good = wanted(content)
+            found.append((words.owner[at[good]], at[good], content[good]))
+    text, at, content = (np.concatenate(x) for x in zip(*found))
+    return text, at - np.searchsorted(words.owner, text), content
+
+
 def _unit_hashes() -> np.ndarray:
     return word_hashes(split_words(pa.array([" ".join(UNITS)])))
