@@ -22,3 +22,13 @@ def test_lengths_equal_what_was_written(spark, tmp_path):
         got = {(r.file[-1], r.document): (r.start, r.n_tokens) for r in document_lengths(files, 9, block=block).collect()}
         assert got == want
     assert document_lengths(files.limit(0), 9).count() == 0
+
+
+def test_a_file_over_two_gigabytes(spark, tmp_path):
+    tokens = (1 << 30) + 1000
+    with open(tmp_path / "large file%20.bin", "wb") as file:  # sparse: all tokens but three are 0 and take no disk
+        for at in (5, tokens - 11, tokens - 1):
+            file.seek(2 * at)
+            file.write(b"\x09\x00")
+    lengths = document_lengths(read_token_files(spark, str(tmp_path)), 9, block=1 << 24)
+    assert sorted((r.document, r.start, r.n_tokens) for r in lengths.collect()) == [(0, 0, 5), (1, 6, tokens - 17), (2, tokens - 10, 9)]
