@@ -18,6 +18,16 @@ def test_known_parts_go_and_articles_stay():
     assert texts(page) == ["A & B", "One bold line <b>", "Two words"]
 
 
+def test_frames_around_an_article_stay():
+    article = "<article><h1>T</h1><p>Text</p><div class=share>Share</div></article>"
+    for frame in ("<div class='layout has-sidebar'>{}</div>", "<form id=aspnetForm>{}</form>", "<div class=right-sidebar><div id=search-page>{}</div></div>"):
+        assert texts(frame.format(f"<div class=cookie-bar>Cookies</div>{article}<nav>Menu</nav>")) == ["T", "Text"]
+    for part in ("<aside>{}</aside>", "<ol class=comment-list><li>{}</ol>", "<div class=sidebar>{}</div>"):
+        assert texts(f"<p>Own</p>{part.format(article)}") == ["Own"]
+    assert texts("<form><h1>T</h1><p>Text</form>") == ["T", "Text"]
+    assert texts("<form><p>Mail</form><div class=has-sidebar>Text</div>") == ["Text"]
+
+
 def test_malformed_pages():
     assert texts(None) == texts("") == texts("<p> <br></p>") == []
     assert texts("plain < 3 text") == ["plain < 3 text"]

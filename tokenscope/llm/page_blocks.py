@@ -9,13 +9,16 @@ from dataclasses import dataclass, field
 import xxhash
 
 #: Elements that never hold main text.
-NEVER = frozenset("head script style noscript template iframe object svg canvas nav footer aside form menu dialog button select textarea".split())
+NEVER = frozenset("head script style noscript template iframe object svg canvas nav footer aside menu dialog button select textarea".split())
 #: Elements that say that main text is inside.
 MAIN = frozenset(("article", "main"))
 #: Words in class, id or role that name a part of the page other than its main text.
 OTHER_PARTS = frozenset("""ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary consent contentinfo
 cookie cookies disqus footer gdpr login menu modal nav navbar navigation newsletter notice notices notification popup promo promotion related
 replies search share sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget""".split())
+#: Of these, the ones that hold articles of their own, such as readers' comments and teasers: anywhere in a name, and as a whole name.
+BESIDE = frozenset("comment comments disqus related replies sponsored".split())
+BESIDE_WHOLE = frozenset("ad ads advert adverts advertisement complementary contentinfo footer menu nav navbar navigation promo promotion sidebar sponsor widget".split())
 RAW = ("script", "style", "noscript", "template", "iframe", "textarea", "title", "svg")
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BLOCK = frozenset("""address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6
@@ -24,6 +27,8 @@ _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<raw>" + "|".join(RAW) + r")(?=[\s/>])(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>.*?(?:</(?P=raw)\s*+>|\Z)"
     r"|<[!?][^>]*+>|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+(?=>)|[^>]*+)>", re.S | re.I)
 _NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+#: A name that says what a part contains, such as has-sidebar.
+_STATE = re.compile(r"(?<!\S)(?:has|no|with)[-_]\S+", re.I)
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -35,6 +40,8 @@ class Branch:
     node: int
     dropped: bool
     main: bool
+    doubts: tuple[Branch, ...] = ()   # itself and branches around it that are dropped unless they hold an article
+    holds_main: bool = False
 
 
 @dataclass
@@ -42,6 +49,7 @@ class Block:
     text: str
     nodes: list[int]          # the block's branches, outermost first; none inside a main element
     link_chars: int
+    doubts: tuple[Branch, ...] = ()
 
 
 @dataclass
@@ -61,7 +69,7 @@ class _Reader:
         text = " ".join(html.unescape("".join(self.parts)).split())
         if text:
             nodes = [] if self.open[-1].main else [b.node for b in self.open[1:] if b.tag in BLOCK]
-            self.blocks.append(Block(text, nodes, self.link_chars))
+            self.blocks.append(Block(text, nodes, self.link_chars, self.open[-1].doubts))
         self.parts, self.link_chars = [], 0
 
     def start(self, tag: str, attributes: str) -> None:
@@ -76,11 +84,20 @@ class _Reader:
             return
         above = self.open[-1]
         names = " ".join("".join(m[1:]) for m in _NAMES.findall(attributes)) if attributes else ""
-        dropped = above.dropped or tag in NEVER or tag == "header" and not above.main
+        dropped = above.dropped or tag in NEVER
+        doubtful = tag == "form" or tag == "header" and not above.main
         if names and tag in BLOCK and tag not in ("html", "body", *MAIN):
-            dropped |= not OTHER_PARTS.isdisjoint(x.lower() for x in _WORDS.findall(names))
+            own = _STATE.sub("", names)
+            words = {x.lower() for x in _WORDS.findall(own)}
+            dropped |= not BESIDE.isdisjoint(words) or not BESIDE_WHOLE.isdisjoint(own.lower().split())
+            doubtful |= not OTHER_PARTS.isdisjoint(words)
+        if not dropped and (tag in MAIN or tag == "h1"):
+            for branch in above.doubts:
+                branch.holds_main |= tag in MAIN or branch.tag == "form"
         node = xxhash.xxh3_64_intdigest(f"{above.node} {tag} {names}") >> 1
-        self.open.append(Branch(tag, node, dropped, above.main or tag in MAIN))
+        self.open.append(Branch(tag, node, dropped, above.main or tag in MAIN, above.doubts))
+        if doubtful:
+            self.open[-1].doubts += (self.open[-1],)
 
     def close_open(self, tag: str, within: frozenset | tuple) -> None:
         """Close an element that was left open, if it is in the same container."""
@@ -105,7 +122,8 @@ class _Reader:
 def page_blocks(page: str | None) -> list[Block]:
     """The text blocks of a page in page order, without the parts whose markup says that they aren't main text.
 
-    References are decoded and white space is one space. Unclosed and stray tags are taken as browsers do.
+    A form or a named part that holds an article or main element is the page's frame and stays, unless it is
+    one for comments, teasers and the like. So does a form with a main heading. References are decoded and white space is one space. Unclosed and stray tags are taken as browsers do.
     """
     page, reader, at = page or "", _Reader(), 0
     for token in _TOKEN.finditer(page):
@@ -115,4 +133,4 @@ def page_blocks(page: str | None) -> list[Block]:
             (reader.end if token["end"] else reader.start)(*[token["tag"].lower(), token["attributes"]][:1 if token["end"] else 2])
     reader.text(page[at:])
     reader.close_block()
-    return reader.blocks
+    return [b for b in reader.blocks if all(x.holds_main for x in b.doubts)]
