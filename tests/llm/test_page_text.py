@@ -52,3 +52,14 @@ def test_repeated_branches_go_and_copies_count_once(spark):
     assert got[100] == "Call us today\nlink 1\nStory 1\nMore"  # a single page shows no pattern
     assert (got[101], got[None]) == ("", "x")
     assert extract_main_text(pages.limit(0)).count() == 0
+
+
+def test_repeated_and_linked_branches_inside_articles_go(spark):
+    def page(i):
+        return f"""<article id=post-{i}><h1>Title {i}</h1><div class=x1>Call us today</div><p>Story {i}</p><h2>Sources</h2><p>More {i}</p>
+            <ul><li><a href=/>Link {i}</a></ul></article>"""
+
+    rows = [(i, "http://a.org/", page(i)) for i in range(9)] + [(i, "http://b.org/", f"<article><p>Same text</p></article><p>{i}</p>") for i in range(20, 29)]
+    got = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(got[i] == f"Title {i}\nStory {i}\nSources\nMore {i}" for i in range(9))
+    assert all(got[i] == f"Same text\n{i}" for i in range(20, 29))  # an article never goes as a whole

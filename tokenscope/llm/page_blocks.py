@@ -12,6 +12,7 @@ import xxhash
 NEVER = frozenset("head script style noscript template iframe object svg canvas nav footer aside menu dialog button select textarea".split())
 #: Elements that say that main text is inside.
 MAIN = frozenset(("article", "main"))
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Words in class, id or role that name a part of the page other than its main text.
 OTHER_PARTS = frozenset("""ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary consent contentinfo
 cookie cookies disqus footer gdpr login menu modal nav navbar navigation newsletter notice notices notification popup promo promotion related
@@ -40,6 +41,7 @@ class Branch:
     node: int
     dropped: bool
     main: bool
+    within: bool = False              # an article or main element is around it
     doubts: tuple[Branch, ...] = ()   # itself and branches around it that are dropped unless they hold an article
     holds_main: bool = False
 
@@ -47,8 +49,9 @@ class Branch:
 @dataclass
 class Block:
     text: str
-    nodes: list[int]          # the block's branches, outermost first; none inside a main element
+    nodes: list[int]          # the branches it is judged by, outermost first: in a main element only those inside it, without headings
     link_chars: int
+    main: bool = False
     doubts: tuple[Branch, ...] = ()
 
 
@@ -68,8 +71,9 @@ class _Reader:
     def close_block(self) -> None:
         text = " ".join(html.unescape("".join(self.parts)).split())
         if text:
-            nodes = [] if self.open[-1].main else [b.node for b in self.open[1:] if b.tag in BLOCK]
-            self.blocks.append(Block(text, nodes, self.link_chars, self.open[-1].doubts))
+            main = self.open[-1].main
+            nodes = [b.node for b in self.open[1:] if b.tag in BLOCK and (not main or b.within and b.tag not in HEADINGS)]
+            self.blocks.append(Block(text, nodes, self.link_chars, main, self.open[-1].doubts))
         self.parts, self.link_chars = [], 0
 
     def start(self, tag: str, attributes: str) -> None:
@@ -94,8 +98,9 @@ class _Reader:
         if not dropped and (tag in MAIN or tag == "h1"):
             for branch in above.doubts:
                 branch.holds_main |= tag in MAIN or branch.tag == "form"
-        node = xxhash.xxh3_64_intdigest(f"{above.node} {tag} {names}") >> 1
-        self.open.append(Branch(tag, node, dropped, above.main or tag in MAIN, above.doubts))
+        # Articles often have an id of their own on each page.
+        node = xxhash.xxh3_64_intdigest(f"{above.node} {tag} {'' if tag in MAIN else names}") >> 1
+        self.open.append(Branch(tag, node, dropped, above.main or tag in MAIN, above.main, above.doubts))
         if doubtful:
             self.open[-1].doubts += (self.open[-1],)
 

@@ -6,7 +6,8 @@ its place. Nodes that look and read the same on most pages have low entropy: the
 slogans and menus, whatever their markup says. Such branches are cut from every page.
 
 Markup with a known meaning needs no statistics: menus, forms and the like are dropped while a
-page is read, and text in an article element always stays. Copies of a page count once in the
+page is read, also where their text differs from page to page, as that of adverts does. Branches
+inside an article element are judged like all others, but never so that nothing of it stays. Copies of a page count once in the
 tree, so a host full of copies doesn't lose its articles.
 """
 
@@ -30,9 +31,9 @@ LEAST_IMPORTANCE = 0.2   # mean of the entropies of shape and content, from 0 to
 MOST_LINKED = 0.6        # share of a branch's text inside links beyond which it is a menu
 _PAGE = pa.struct([
     ("digest", pa.int64()),
-    ("blocks", pa.list_(pa.struct([("text", pa.string()), ("nodes", pa.list_(pa.int64()))]))),
+    ("blocks", pa.list_(pa.struct([("text", pa.string()), ("main", pa.bool_()), ("nodes", pa.list_(pa.int64()))]))),
     ("nodes", pa.list_(pa.struct([("node", pa.int64()), ("shape", pa.int64()), ("content", pa.int64()), ("chars", pa.int64()), ("link_chars", pa.int64())])))])
-_PAGE_TYPE = "struct<digest: long, blocks: array<struct<text: string, nodes: array<long>>>, " \
+_PAGE_TYPE = "struct<digest: long, blocks: array<struct<text: string, main: boolean, nodes: array<long>>>, " \
     "nodes: array<struct<node: long, shape: long, content: long, chars: long, link_chars: long>>>"
 
 
@@ -47,7 +48,7 @@ def _summary(blocks: list[Block]) -> dict:
             branches.setdefault(node, []).append(block)
     return {
         "digest": _hash([b.text for b in blocks]),
-        "blocks": [{"text": b.text, "nodes": b.nodes} for b in blocks],
+        "blocks": [{"text": b.text, "main": b.main, "nodes": b.nodes} for b in blocks],
         "nodes": [{"node": node, "shape": len(own), "content": _hash([b.text for b in own]), "chars": sum(len(b.text) for b in own),
                    "link_chars": sum(b.link_chars for b in own)} for node, own in branches.items()]}
 
@@ -90,7 +91,9 @@ def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html") ->
     # Written down, so that its real size decides whether the pages have to be shuffled to meet it.
     cut = materialize(found.join(low, ["host", "node"]).groupBy(F.col("host").alias(host), key).agg(F.collect_set("node").alias("_cut")), "cut-branches")
     judged = parsed.withColumn(key, own).join(cut, [host, key], "left")
-    stays = F.filter(f"{page}.blocks", lambda b: ~F.coalesce(F.arrays_overlap(b["nodes"], "_cut"), F.lit(False)))
+    good = lambda b: ~F.coalesce(F.arrays_overlap(b["nodes"], "_cut"), F.lit(False))
+    judged = judged.withColumn("_main_left", F.exists(f"{page}.blocks", lambda b: b["main"] & good(b)))
+    stays = F.filter(f"{page}.blocks", lambda b: good(b) | b["main"] & ~F.col("_main_left"))
     return judged.select(*kept, F.array_join(F.transform(stays, lambda b: b["text"]), "\n").alias("text"))
 
 
