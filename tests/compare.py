@@ -18,6 +18,16 @@ def data_dir() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
+def folders() -> list[str]:
+    """Table folders the comparisons run on: sf0.01 and, when present, the odd-rows copy."""
+    root = data_dir()
+    out = [os.path.join(root, "sf0.01")]
+    odd = os.path.join(root, "odd")
+    if os.path.isdir(odd):
+        out.append(odd)
+    return out
+
+
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

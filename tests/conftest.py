@@ -32,13 +32,3 @@ def spark():
 @pytest.fixture(scope="session")
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
-
-
-def folders() -> list[str]:
-    """Table folders the comparisons run on: sf0.01 and, when present, the odd-rows copy."""
-    root = os.environ["TEST_DATA_DIR"]
-    out = [os.path.join(root, "sf0.01")]
-    odd = os.path.join(root, "odd")
-    if os.path.isdir(odd):
-        out.append(odd)
-    return out

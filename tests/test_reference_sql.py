@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from compare import duckdb_rows, same_rows
-from conftest import folders
+from compare import duckdb_rows, folders, same_rows
 from tokenscope.plans import loads, reports
 from tokenscope.plans.reference_sql import reference_sql
 
