@@ -50,7 +50,7 @@ _END = "end of text"
 def parse_json(line: Column) -> Column:
     """The text as a Variant; null unless all of it is one JSON value."""
     both = F.try_parse_json(F.concat(F.lit("["), line, F.lit(f',"{_END}"]')))
-    ended = F.try_variant_get(both, "$[1]", "string").eqNullSafe(F.lit(_END))
+    ended = F.try_variant_get(both, "$[1]", "string").eqNullSafe(F.lit(_END)) & F.try_variant_get(both, "$[2]", "string").isNull()
     return F.get(F.array(F.try_variant_get(both, "$[0]", "variant")), (~ended).cast("int"))
 
 

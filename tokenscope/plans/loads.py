@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 
 from tokenscope import PROVIDERS
 from tokenscope.functions.columns import not_blank
-from tokenscope.operators import backfill, health, ingest, logs, manifest, merge, pricing, probes, projects, retention
+from tokenscope.operators import backfill, gemini, health, ingest, logs, manifest, merge, pricing, probes, projects, retention
 from tokenscope.operators.logs import DEFAULT_AS_OF
 from tokenscope.operators.merge import QUOTA_COLUMNS, USAGE_COLUMNS
 from tokenscope.operators.sessions_report import SESSION_COLUMNS
-from tokenscope.session import new_work_path
+from tokenscope.session import checkpointed, new_work_path
+from tokenscope.sources.partitioned import DAY, lines_of, overwrite_partitions, values_of
 from tokenscope.sources.tables import Tables, table_path
 
 UTC = dt.timezone.utc
@@ -79,21 +80,21 @@ def load_logs(spark: SparkSession, folder: str, out_dir: str, full: bool = False
     usage_paths = usage_paths or [table_path(folder, "token_usage")]
     stored_usage = spark.read.parquet(*usage_paths).select(*USAGE_COLUMNS)
     stored_sessions = spark.read.parquet(sessions_path or table_path(folder, "agent_sessions"))
-    marks = spark.read.parquet(marks_path or table_path(folder, "file_marks"))
     listing = t.log_files
+    # A full scan leaves marks for all it reads, so it needs none.
+    marks = manifest.no_marks(listing) if full else spark.read.parquet(marks_path or table_path(folder, "file_marks"))
     providers = enabled_providers(t.provider_settings)
     reread = manifest.changed_files(listing, marks, full).where(F.col("provider_id").isin(*providers))
-    # The file list is joined without a hint: broadcast while its size estimate is under
-    # the planner's threshold, shuffled (with adaptive skew handling) beyond it.
-    to_read = reread.select("source_file")
-    session_lines = logs.find_log_files(t.file_lines).join(to_read, "source_file", "left_semi")
+    session_lines = logs.find_log_files(lines_of(t.file_lines, reread))
+    # Beside the logs themselves, a Gemini chat needs the project lists of its home.
+    list_lines = lines_of(t.file_lines, gemini.project_lists(reread))
 
     result = LoadResult([*usage_paths], f"{out_dir}/agent_sessions", f"{out_dir}/file_marks",
                         f"{out_dir}/files", f"{out_dir}/sync_runs")
 
     def load(group: tuple[str, ...], tag: str) -> tuple[str, str]:
         """Parse and write one group of providers: per-file rows first, then new usage."""
-        parsed = ingest.parse_logs(session_lines, t.file_lines, group, as_of, persist=True)
+        parsed = ingest.parse_logs(session_lines, list_lines, group, as_of, persist=True)
         try:
             files_path, segment = f"{result.failures_path}/{tag}", f"{out_dir}/token_usage_{tag}"
             parsed.files.write.parquet(files_path)
@@ -171,8 +172,7 @@ def full_rescan_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def _listed_session_lines(t: Tables, providers: list[str]) -> DataFrame:
     listed = manifest.session_log_listing(t.log_files).where(F.col("provider_id").isin(*providers))
-    files = listed.select("source_file")
-    return logs.find_log_files(t.file_lines).join(files, "source_file", "left_semi")
+    return logs.find_log_files(lines_of(t.file_lines, listed))
 
 
 def ingest_summary(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -282,12 +282,26 @@ def quota_probe_load(spark: SparkSession, folder: str, out_dir: str | None = Non
     out_dir = out_dir or new_work_path(spark, "quota_probe_load")
     load_time = load_time or _now()
     providers = enabled_providers(t.provider_settings)
-    new = probe_samples(t.quota_payloads, providers, load_time)
-    nxt = merge.replace_quotas(t.quota_samples, new, F.struct(*PROBE_ORDER))
-    nxt.write.parquet(f"{out_dir}/quota_samples")
+    new = checkpointed(probe_samples(t.quota_payloads, providers, load_time))
     payloads = t.quota_payloads.where(F.col("provider_id").isin(*providers))
+    kept, merged = merge_days(t.quota_samples, new)
+    overwrite_partitions(merged, f"{out_dir}/quota_samples", DAY)
     load_runs(payloads, new, load_time).write.parquet(f"{out_dir}/sync_runs")
-    return spark.read.parquet(f"{out_dir}/quota_samples")
+    return kept.unionByName(spark.read.schema(merged.schema).parquet(f"{out_dir}/quota_samples").select(*QUOTA_COLUMNS))
+
+
+def merge_days(stored: DataFrame, new: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Stored samples of days without new ones, and all samples of the other days with the new ones merged in and their ``day``."""
+    day = F.col(DAY) if DAY in stored.columns else F.to_date("ts")
+    touched = F.coalesce(day.isin(values_of(new, F.to_date("ts"))), F.lit(False))
+    merged = merge.replace_quotas(stored.where(touched), new, F.struct(*PROBE_ORDER)).withColumn(DAY, F.to_date("ts"))
+    return stored.where(~touched).select(*QUOTA_COLUMNS), merged
+
+
+def add_quota_samples(spark: SparkSession, table: str, payloads: DataFrame, providers: list[str], load_time: dt.datetime | None = None) -> None:
+    """Merge the samples of some payloads into a table of samples partitioned by day; only their days are read and written."""
+    new = checkpointed(probe_samples(payloads, providers, load_time or _now()))
+    overwrite_partitions(merge_days(spark.read.parquet(table), new)[1], table, DAY)
 
 
 def load_runs(payloads: DataFrame, samples: DataFrame, load_time: dt.datetime) -> DataFrame:

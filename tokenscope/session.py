@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SESSION_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -73,3 +73,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_path(spark: SparkSession, name: str) -> str:
     """A fresh, never reused location under the checkpoint root."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(frame: DataFrame) -> DataFrame:
+    """The frame, computed once and kept in the shared folder: for results that are read several times."""
+    checkpoint_root(frame.sparkSession)
+    return frame.checkpoint()
