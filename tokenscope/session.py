@@ -20,6 +20,9 @@ SESSION_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A JSON object with a repeated key is valid input; the last value wins.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Streams remember every usage id and session: kept on disk, with only changes written per batch.
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
     # Jobs build large column expressions; recording the Python call site of every
     # column function for error messages makes planning several times slower.
