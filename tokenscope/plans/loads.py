@@ -23,6 +23,7 @@ from tokenscope.operators.logs import DEFAULT_AS_OF
 from tokenscope.operators.merge import QUOTA_COLUMNS, USAGE_COLUMNS
 from tokenscope.operators.sessions_report import SESSION_COLUMNS
 from tokenscope.session import checkpointed, new_work_path
+from tokenscope.sources.ledger import Ledger, version_of
 from tokenscope.sources.partitioned import DAY, lines_of, overwrite_partitions, values_of
 from tokenscope.sources.tables import Tables, table_path
 
@@ -56,13 +57,6 @@ class LoadResult:
         return spark.read.parquet(*self.usage_paths).select(*USAGE_COLUMNS)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
-
-
 def load_logs(spark: SparkSession, folder: str, out_dir: str, full: bool = False,
               as_of: dt.datetime = DEFAULT_AS_OF, load_time: dt.datetime | None = None,
               usage_paths: list[str] | None = None, sessions_path: str | None = None,
@@ -354,25 +348,24 @@ def expire_quotas(spark: SparkSession, folder: str, as_of: dt.datetime = RETENTI
 
 
 def run_retention(spark: SparkSession, samples_path: str, archive_path: str, out_dir: str,
-                  as_of: dt.datetime = RETENTION_AS_OF, days: int = 30) -> tuple[str, str]:
+                  as_of: dt.datetime = RETENTION_AS_OF, days: int = 30, ledger: Ledger | None = None) -> tuple[str, str]:
     """Roll old samples into the archive and expire them, once per cutoff.
 
-    Writes ``quota_hourly`` and ``quota_samples`` under ``out_dir``, then a marker of
-    the cutoff. Run again with the same ``out_dir`` and cutoff, it only returns the
-    paths, so the weighted merge is never applied twice.
+    Writes ``quota_hourly`` and ``quota_samples`` under ``out_dir`` and enters it in the ledger. Another run over the
+    same samples and cutoff, into any folder, only returns the first one's paths: the weighted merge never applies twice.
     """
-    cut = retention.cutoff(as_of, days)
-    marker = f"{out_dir}/_retention_cutoff={cut.strftime('%Y%m%dT%H%M%S')}"
-    hourly, kept = f"{out_dir}/quota_hourly", f"{out_dir}/quota_samples"
-    if _exists(spark, marker):
-        return hourly, kept
+    ledger = ledger or Ledger(spark)
     samples = spark.read.parquet(samples_path)
-    archive = spark.read.parquet(archive_path)
-    rolled = retention.archive_quotas(samples, as_of, days)
-    retention.merge_archive(archive, rolled).write.mode("overwrite").parquet(hourly)
-    retention.expire_quotas(samples, as_of, days).write.mode("overwrite").parquet(kept)
-    spark.createDataFrame([(cut,)], "cutoff timestamp").write.parquet(marker)
-    return hourly, kept
+    change = f"roll up {samples_path} before {retention.cutoff(as_of, days):%Y-%m-%dT%H:%M:%S} into {archive_path}"
+    version = version_of(samples)
+    done = ledger.result(change, version)
+    if done is None:
+        done = out_dir
+        rolled = retention.archive_quotas(samples, as_of, days)
+        retention.merge_archive(spark.read.parquet(archive_path), rolled).write.mode("overwrite").parquet(f"{done}/quota_hourly")
+        retention.expire_quotas(samples, as_of, days).write.mode("overwrite").parquet(f"{done}/quota_samples")
+        ledger.record(change, version, done)
+    return f"{done}/quota_hourly", f"{done}/quota_samples"
 
 
 def quota_retention(spark: SparkSession, folder: str, as_of: dt.datetime = RETENTION_AS_OF) -> DataFrame:
@@ -396,27 +389,40 @@ def restore_from_raw(spark: SparkSession, folder: str) -> DataFrame:
     return backfill.restore_from_raw(Tables(spark, folder).token_usage, "claude")
 
 
-BACKFILL_STEPS = ("repair_cached_input", "recompute_totals", "restore_from_raw")
-
-
-def run_backfill(spark: SparkSession, usage_path: str, out_dir: str) -> str:
-    """Apply the usage repairs once: write the repaired table and a record of the steps.
+def run_backfill(spark: SparkSession, usage_path: str, out_dir: str, ledger: Ledger | None = None) -> str:
+    """Apply the usage repairs once to a stored table; return where the repaired table is.
 
-    If ``out_dir`` already records the repairs, the stored result is returned as is.
+    Another run over the same table, or over the repaired one, changes nothing.
     """
-    table, record = f"{out_dir}/token_usage", f"{out_dir}/_repairs"
-    if _exists(spark, record):
-        return table
-    backfill.usage_backfill(spark.read.parquet(usage_path)).write.mode("overwrite").parquet(table)
-    spark.createDataFrame([(i + 1, s) for i, s in enumerate(BACKFILL_STEPS)],
-                          "step int, repair string").write.parquet(record)
-    return table
+    ledger = ledger or Ledger(spark)
+    usage, change = spark.read.parquet(usage_path), "repair usage"
+    version = version_of(usage)
+    done = ledger.result(change, version)
+    if done is None:
+        done = f"{out_dir}/token_usage"
+        backfill.usage_backfill(usage).select(*USAGE_COLUMNS).write.mode("overwrite").parquet(done)
+        ledger.record(change, version, done)
+        ledger.record(change, version_of(spark.read.parquet(done)), done)
+    return done
 
 
 def usage_backfill(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored usage after the three repairs, written to a new location with a record of them."""
-    return spark.read.parquet(run_backfill(spark, table_path(folder, "token_usage"),
-                                           new_work_path(spark, "usage_backfill")))
+    """Stored usage after the three repairs, written to a new location and entered in the ledger."""
+    return spark.read.parquet(run_backfill(spark, table_path(folder, "token_usage"), new_work_path(spark, "usage_backfill")))
+
+
+def migrate_usage(usage: DataFrame, ledger: DataFrame, part: str, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Stored usage and its ledger after each part got the repairs that it lacked, both read back from new locations.
+
+    ``ledger`` has ``part``, ``repair`` and ``applied_at``. Run on its own results, the job changes nothing.
+    """
+    fixed, missing = backfill.repair_missing(usage, ledger, part)
+    spark = usage.sparkSession
+    entries = missing.withColumn("applied_at", F.lit(_now()))
+    fixed.write.parquet(f"{out_dir}/token_usage")
+    # The ledger comes last: a run that was stopped before it left its table unused.
+    ledger.select("part", "repair", "applied_at").unionByName(entries).coalesce(1).write.parquet(f"{out_dir}/ledger")
+    return spark.read.parquet(f"{out_dir}/token_usage"), spark.read.parquet(f"{out_dir}/ledger")
 
 
 # ---------------------------------------------------------------- marks and health

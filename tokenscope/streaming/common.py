@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tokenscope.sources.ledger import path_exists
+
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A streaming read of the ``<name>.parquet`` dataset: one file, or a folder in which files of any name arrive."""
@@ -29,12 +31,6 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> str:
     return path
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def read_batches(spark: SparkSession, root: str, schema, before: int | None = None) -> DataFrame:
     """All written micro-batches under ``root`` (optionally only those before a batch id)."""
     if not path_exists(spark, root):

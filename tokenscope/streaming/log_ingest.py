@@ -28,8 +28,9 @@ from tokenscope.operators.merge import USAGE_COLUMNS
 from tokenscope.operators.sessions_report import SESSION_COLUMNS
 from tokenscope.plans.loads import enabled_providers
 from tokenscope.session import new_work_path
+from tokenscope.sources.ledger import path_exists
 from tokenscope.sources.tables import Tables, table_path
-from tokenscope.streaming.common import latest_per_key, path_exists, read_batches, table_stream, write_batch
+from tokenscope.streaming.common import latest_per_key, read_batches, table_stream, write_batch
 
 ARRIVALS = ("usage", "sessions", "projects")
 SESSION_ARRIVAL = ", ".join(["id string, provider_id string, external_session_id string, model_name string, project_path string, project_name string",
