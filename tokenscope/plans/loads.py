@@ -12,18 +12,19 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tokenscope import PROVIDERS
 from tokenscope.functions.columns import not_blank
-from tokenscope.operators import backfill, gemini, health, ingest, logs, manifest, merge, pricing, probes, projects, retention
+from tokenscope.operators import backfill, gemini, health, ingest, logs, manifest, merge, pricing, probes, projects, retention, scans
 from tokenscope.operators.logs import DEFAULT_AS_OF
 from tokenscope.operators.merge import QUOTA_COLUMNS, USAGE_COLUMNS
 from tokenscope.operators.sessions_report import SESSION_COLUMNS
 from tokenscope.session import checkpointed, new_work_path
-from tokenscope.sources.ledger import Ledger, version_of
+from tokenscope.sources.ledger import Ledger, path_exists, version_of
 from tokenscope.sources.partitioned import DAY, lines_of, overwrite_partitions, values_of
 from tokenscope.sources.tables import Tables, table_path
 
@@ -75,8 +76,9 @@ def load_logs(spark: SparkSession, folder: str, out_dir: str, full: bool = False
     stored_usage = spark.read.parquet(*usage_paths).select(*USAGE_COLUMNS)
     stored_sessions = spark.read.parquet(sessions_path or table_path(folder, "agent_sessions"))
     listing = t.log_files
+    marks_path = marks_path or table_path(folder, "file_marks")
     # A full scan leaves marks for all it reads, so it needs none.
-    marks = manifest.no_marks(listing) if full else spark.read.parquet(marks_path or table_path(folder, "file_marks"))
+    marks = manifest.no_marks(listing) if full else spark.read.parquet(marks_path)
     providers = enabled_providers(t.provider_settings)
     reread = manifest.changed_files(listing, marks, full).where(F.col("provider_id").isin(*providers))
     session_lines = logs.find_log_files(lines_of(t.file_lines, reread))
@@ -92,8 +94,9 @@ def load_logs(spark: SparkSession, folder: str, out_dir: str, full: bool = False
         try:
             files_path, segment = f"{result.failures_path}/{tag}", f"{out_dir}/token_usage_{tag}"
             parsed.files.write.parquet(files_path)
-            attached = ingest.attach_sessions(parsed.usage, parsed.sessions, load_time)
-            ingest.new_usage_rows(stored_usage, attached).write.parquet(segment)
+            # What the logs offer is written first: it gives both the new rows and the scan's figures.
+            ingest.attach_sessions(parsed.usage, parsed.sessions, load_time).write.parquet(f"{out_dir}/offered/{tag}")
+            ingest.new_usage_rows(stored_usage, spark.read.parquet(f"{out_dir}/offered/{tag}")).write.parquet(segment)
             return files_path, segment
         finally:
             parsed.release()
@@ -127,31 +130,18 @@ def load_logs(spark: SparkSession, folder: str, out_dir: str, full: bool = False
     listed_ok = listing.where(~F.col("provider_id").isin(*result.providers_failed)) if result.providers_failed else listing
     times = files.select("source_file", "last_event_ts") if files is not None else None
     next_marks = manifest.next_manifest(listed_ok, marks, logs.find_log_files(t.file_lines), ok_reread, times)
-    if result.providers_failed:
-        kept = marks.where(F.col("provider_id").isin(*result.providers_failed)).select(*manifest.MARK_COLUMNS)
+    if result.providers_failed and path_exists(spark, marks_path):
+        kept = spark.read.parquet(marks_path).where(F.col("provider_id").isin(*result.providers_failed)).select(*manifest.MARK_COLUMNS)
         next_marks = next_marks.unionByName(kept)
     next_marks.write.parquet(result.marks_path)
-    _write_runs(spark, result, load_time, "sync")
+    offered = spark.read.parquet(*[p.replace(result.failures_path, f"{out_dir}/offered") for p in files_paths]) if files_paths else None
+    scanned = listing.where(F.col("provider_id").isin(*providers))
+    runs = scans.scan_runs(scanned, reread, files, offered, load_time, result.providers_failed)
+    # Ids follow the time, so they stay above those of earlier loads without reading the run log.
+    scans.run_rows(runs, int(load_time.timestamp() * 1000) << 20).write.parquet(result.runs_path)
     return result
 
 
-def _file_tags(result: LoadResult) -> list[str]:
-    return [p.rsplit("token_usage_", 1)[1] for p in result.usage_paths if "/token_usage_" in p]
-
-
-def _write_runs(spark: SparkSession, result: LoadResult, when: dt.datetime, operation: str) -> None:
-    rows = [(p, operation, when, True, None) for p in result.providers_ok]
-    rows += [(p, operation, when, False, err) for p, err in result.providers_failed.items()]
-    runs = spark.createDataFrame(rows, "provider_id string, operation string, ts timestamp, ok boolean, error string")
-    if result.providers_ok and operation == "sync":
-        failures = spark.read.parquet(*[f"{result.failures_path}/{tag}" for tag in _file_tags(result)]) \
-            .groupBy("provider_id").agg(F.sum("parse_failures").alias("parse_failures"))
-        runs = runs.join(failures, "provider_id", "left")
-    else:
-        runs = runs.withColumn("parse_failures", F.lit(None).cast("long"))
-    runs.write.parquet(result.runs_path)
-
-
 def incremental_log_load(spark: SparkSession, folder: str) -> DataFrame:
     """Next usage table after reading only new or changed logs of enabled providers."""
     result = load_logs(spark, folder, new_work_path(spark, "incremental_log_load"), full=False)
@@ -164,6 +154,46 @@ def full_rescan_load(spark: SparkSession, folder: str) -> DataFrame:
     return result.usage(spark)
 
 
+def log_scan_runs(spark: SparkSession, folder: str, out_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Scan the new and changed logs of each account, and write the next segment of the run log to ``{out_dir}/sync_runs``.
+
+    Returns one row per account and enabled provider with its figures. A provider that fails gets failed runs with its
+    error; the others go on.
+    """
+    t = Tables(spark, folder)
+    providers = enabled_providers(t.provider_settings)
+    listing = t.log_files.where(F.col("provider_id").isin(*providers))
+    reread = checkpointed(manifest.changed_files(listing, t.file_marks))
+    lines, list_lines = logs.find_log_files(lines_of(t.file_lines, reread)), lines_of(t.file_lines, gemini.project_lists(reread))
+    errors: dict[str, str] = {}
+
+    def scan(group: tuple[str, ...]) -> tuple[DataFrame, DataFrame]:
+        parsed = ingest.parse_logs(lines, list_lines, group, as_of)
+        files = checkpointed(parsed.files)
+        found = files.where("is_session").select(*ingest.PARSED_SESSIONS)
+        return files, checkpointed(ingest.attach_sessions(parsed.usage, found, as_of).select("provider_id", "source_file"))
+
+    try:
+        parts = [scan(tuple(providers))] if providers else []
+    except Exception:
+        parts = []
+        for p in providers:
+            try:
+                parts.append(scan((p,)))
+            except Exception as exc:
+                errors[p] = f"{type(exc).__name__}: {exc}"
+    files, usage = (reduce(DataFrame.unionByName, x) for x in zip(*parts)) if parts else (None, None)
+    runs = checkpointed(scans.scan_runs(listing, reread, files, usage, as_of, errors))
+    last = t.sync_runs.agg(F.max("run_id")).first()[0] or 0
+    scans.run_rows(runs, last + 1).write.parquet(f"{out_dir}/sync_runs")
+    return runs.select("account_id", "provider_id", "ts", "ok", *scans.FIGURES)
+
+
+def scan_run_log(spark: SparkSession, folder: str) -> DataFrame:
+    """How each account's incremental log scan went."""
+    return log_scan_runs(spark, folder, new_work_path(spark, "scan_run_log"))
+
+
 def _listed_session_lines(t: Tables, providers: list[str]) -> DataFrame:
     listed = manifest.session_log_listing(t.log_files).where(F.col("provider_id").isin(*providers))
     return logs.find_log_files(lines_of(t.file_lines, listed))
