@@ -116,41 +116,37 @@ def family_order(family: Column) -> Column:
     return order
 
 
-def rollup_families(quotas: DataFrame, per_timestamp: bool = False) -> DataFrame:
+def rollup_families(quotas: DataFrame) -> DataFrame:
     """Gemini rows collapsed into pro, flash and flash-lite, keeping each family's most used row.
 
-    Rows with no family or no used percent are dropped; ties go to the smallest
-    original quota name. With ``per_timestamp`` the roll-up is done per timestamp.
+    Rows with no family or no used percent are dropped; ties go to the smallest original quota name.
     """
     g = quotas.where((F.col("provider_id") == "gemini") & F.col("used_percent").isNotNull())
     g = g.withColumn("family", gemini_family(F.col("quota_name"))).where(F.col("family").isNotNull())
-    keys = ["account_id", "family"] + (["ts"] if per_timestamp else [])
-    carried = [c for c in ("id", "ts", "source", "used_percent", "remaining_percent", "window_minutes",
-                           "resets_at", "raw_data") if c in quotas.columns and c not in keys]
-    best = g.groupBy(*keys).agg(F.min_by(
-        F.struct("quota_name", *carried),
-        F.struct((-F.col("used_percent")).alias("u"), F.col("quota_name").alias("q")),
-    ).alias("b"))
-    out = best.select(
+    most_used = F.struct((-F.col("used_percent")).alias("used"), "quota_name")
+    best = g.groupBy("account_id", "family").agg(F.min_by(F.struct("quota_name", *SAMPLE_VALUES), most_used).alias("b"))
+    return best.select(
         "account_id", F.lit("gemini").alias("provider_id"), F.col("family").alias("quota_name"),
         family_order(F.col("family")).alias("family_order"), F.col("b.quota_name").alias("source_quota"),
-        *([F.col("ts")] if per_timestamp else []), *[F.col(f"b.{c}").alias(c) for c in carried],
-    )
-    return out
+        *[F.col(f"b.{c}").alias(c) for c in SAMPLE_VALUES])
 
 
 def visible_quotas(latest: DataFrame) -> DataFrame:
-    """The quotas each provider card shows, from the newest samples."""
-    name = F.col("quota_name")
-    cols = ["account_id", "provider_id", "quota_name", "ts", "used_percent", "remaining_percent",
-            "window_minutes", "resets_at", "raw_data"]
-    copilot = latest.where((F.col("provider_id") == "copilot") & (
-        name.contains("premium_interactions") | name.contains("premium-interactions") | name.contains("weekly")))
-    claude = latest.where((F.col("provider_id") == "claude") & name.isin("weekly", "5h"))
-    codex = latest.where(F.col("provider_id") == "codex")
-    gemini = rollup_families(latest)
-    return (copilot.select(*cols).unionByName(claude.select(*cols)).unionByName(codex.select(*cols))
-            .unionByName(gemini.select(*cols)))
+    """The quotas each provider card shows, from the newest samples.
+
+    Gemini's quotas meet in their families, where the most used one shows; ties go to the smallest name.
+    """
+    provider, name = F.col("provider_id"), F.col("quota_name")
+    monthly_or_weekly = name.contains("premium_interactions") | name.contains("premium-interactions") | name.contains("weekly")
+    shown = (F.when(provider == "codex", name)
+             .when((provider == "claude") & name.isin("weekly", "5h"), name)
+             .when((provider == "copilot") & monthly_or_weekly, name)
+             .when((provider == "gemini") & F.col("used_percent").isNotNull(), gemini_family(name)))
+    values = ["ts", "used_percent", "remaining_percent", "window_minutes", "resets_at", "raw_data"]
+    most_used = F.struct((-F.col("used_percent")).alias("used"), "quota_name")
+    rows = latest.withColumn("_shown", shown).where(F.col("_shown").isNotNull())
+    best = rows.groupBy("account_id", "provider_id", "_shown").agg(F.min_by(F.struct(*values), most_used).alias("best"))
+    return best.select("account_id", "provider_id", F.col("_shown").alias("quota_name"), "best.*")
 
 
 def display_label(provider: Column, name: Column) -> Column:
@@ -246,37 +242,30 @@ def quota_alerts(visible: DataFrame, first_n: int = 3) -> DataFrame:
     )
 
 
+def _labelled_series(history: DataFrame, order: str) -> DataFrame:
+    """Used percent per label and timestamp; among rows that share both, the greatest ``order`` wins, for Gemini the highest value."""
+    provider, name = F.col("provider_id"), F.col("quota_name")
+    charted = (F.when((provider == "claude") & (name != "extra_usage"), name)
+               .when((provider == "codex") & (F.col("source") == "active_probe"), name)
+               .when(provider == "copilot", name)
+               .when((provider == "gemini") & F.col("used_percent").isNotNull(), gemini_family(name)))
+    rows = history.withColumn("_charted", charted).where(F.col("_charted").isNotNull())
+    value = F.when(provider == "gemini", F.max("used_percent")).otherwise(F.max_by("used_percent", order))
+    return rows.groupBy("account_id", "provider_id", "ts", display_label(provider, F.col("_charted")).alias("label")).agg(value.alias("value"))
+
+
 def quota_series(history: DataFrame) -> DataFrame:
     """Chart series per provider: labelled used percent by timestamp, with each provider's filtering.
 
     Gemini is rolled up into families per timestamp, Claude drops ``extra_usage``,
     Codex keeps only probe samples. Among rows sharing a label the greatest id wins.
     """
-    gem = rollup_families(history, per_timestamp=True).select(
-        "account_id", "provider_id", "ts", "quota_name", "used_percent", "id")
-    others = history.where(
-        ((F.col("provider_id") == "claude") & (F.col("quota_name") != "extra_usage"))
-        | ((F.col("provider_id") == "codex") & (F.col("source") == "active_probe"))
-        | (F.col("provider_id") == "copilot")
-    ).select("account_id", "provider_id", "ts", "quota_name", "used_percent", "id")
-    rows = gem.unionByName(others).withColumn("label", display_label(F.col("provider_id"), F.col("quota_name")))
-    return rows.groupBy("account_id", "provider_id", "ts", "label").agg(
-        F.max_by("used_percent", "id").alias("value"))
+    return _labelled_series(history, "id")
 
 
 def quota_history_chart(history: DataFrame, n: int = 200) -> DataFrame:
     """Downsampled history shaped into labelled chart series."""
-    d = downsample_quotas(history, n)
-    gem = rollup_families(d, per_timestamp=True).select(
-        "account_id", "provider_id", "ts", "quota_name", "used_percent")
-    others = d.where(
-        ((F.col("provider_id") == "claude") & (F.col("quota_name") != "extra_usage"))
-        | ((F.col("provider_id") == "codex") & (F.col("source") == "active_probe"))
-        | (F.col("provider_id") == "copilot")
-    ).select("account_id", "provider_id", "ts", "quota_name", "used_percent")
-    rows = gem.unionByName(others).withColumn("label", display_label(F.col("provider_id"), F.col("quota_name")))
-    return rows.groupBy("account_id", "provider_id", "ts", "label").agg(
-        F.max_by("used_percent", "quota_name").alias("value"))
+    return _labelled_series(downsample_quotas(history, n), "quota_name")
 
 
 def limit_episodes(samples: DataFrame, limit: float = 95.0) -> DataFrame:

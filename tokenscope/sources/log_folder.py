@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import codecs
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyarrow import fs
@@ -17,20 +18,32 @@ from pyspark.sql import functions as F
 
 from tokenscope import PROVIDERS
 from tokenscope.operators.logs import is_session_log
+from tokenscope.session import checkpointed
 
 LINES = "provider_id string, source_file string, line_no int, line string"
 CHUNK_BYTES = 1 << 20
 
 
-def assistant_folders(storage: fs.FileSystem, path: str) -> Iterator[tuple[str, str]]:
-    """Provider and path of every assistant's folder below ``path``; these folders are not entered."""
-    for found in storage.get_file_info(fs.FileSelector(path)):
-        provider = found.base_name.removeprefix(".")
-        if found.type == fs.FileType.Directory:
-            if found.base_name.startswith(".") and provider in PROVIDERS:
-                yield provider, found.path
-            else:
-                yield from assistant_folders(storage, found.path)
+def assistant_folders(spark: SparkSession, storage: fs.FileSystem, top: str) -> DataFrame:
+    """``provider_id`` and ``folder`` of every assistant's folder below ``top``; these folders are not entered.
+
+    The tree is listed level by level, each by tasks that expand the folders of the level above.
+    """
+    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path in batch["folder"].to_pylist():
+                inside = [x for x in storage.get_file_info(fs.FileSelector(path)) if x.type == fs.FileType.Directory]
+                names = [x.base_name.removeprefix(".") if x.base_name.startswith(".") else None for x in inside]
+                yield pa.RecordBatch.from_pydict({"provider_id": pa.array([n if n in PROVIDERS else None for n in names], pa.string()),
+                                                  "folder": pa.array([x.path for x in inside], pa.string())})
+
+    level, found = spark.createDataFrame([(top,)], "folder string"), []
+    while True:
+        below = checkpointed(level.repartition("folder").mapInArrow(expand, "provider_id string, folder string"))
+        found.append(below.where("provider_id is not null"))
+        level = below.where("provider_id is null").select("folder")
+        if level.isEmpty():
+            return reduce(DataFrame.unionByName, found)
 
 
 def text_lines(chunks: Iterator[bytes]) -> Iterator[str]:
@@ -73,8 +86,7 @@ def read_log_folder(spark: SparkSession, root: str) -> DataFrame:
                 lines = text_lines(chunks) if whole is None else iter([whole] if whole else [])
                 yield from _numbered(provider, path, lines)
 
-    folders = spark.createDataFrame(list(assistant_folders(storage, top or "/")), "provider_id string, folder string")
-    files = folders.repartition("folder").mapInArrow(list_files, "provider_id string, source_file string")
+    files = assistant_folders(spark, storage, top or "/").repartition("folder").mapInArrow(list_files, "provider_id string, source_file string")
     logs = files.where(is_session_log(F.col("provider_id"), F.col("source_file")))
     return logs.repartition("source_file").mapInArrow(read_files, LINES)
 
