@@ -102,10 +102,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that hold no question of the benchmark, with all their columns."""
-    key = free_name(docs, "text_key")
-    leaks = find_leaks(docs, benchmark).select(F.col("doc_id").alias("_leak"), F.col("text_key").alias("_leak_key")).distinct()
+    key, leak, leak_key = (free_name(docs, n) for n in ("text_key", "leak", "leak_key"))
+    leaks = find_leaks(docs, benchmark).select(F.col("doc_id").alias(leak), F.col("text_key").alias(leak_key)).distinct()
     keyed = docs.withColumn(key, F.xxhash64("text"))
-    return keyed.join(leaks, keyed.doc_id.eqNullSafe(F.col("_leak")) & (F.col(key) == F.col("_leak_key")), "left_anti").drop(key)
+    return keyed.join(leaks, keyed.doc_id.eqNullSafe(F.col(leak)) & (F.col(key) == F.col(leak_key)), "left_anti").drop(key)
 
 
 def benchmark_leaks(spark, folder: str) -> DataFrame:

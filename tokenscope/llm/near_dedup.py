@@ -207,13 +207,13 @@ def drop_near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     All columns of ``docs`` stay as they are. Of different texts with that ``doc_id``, one stays; a null
     ``doc_id`` stays only in a group without any other. Documents without words all stay, but for repeated rows.
     """
-    key = free_name(docs, "text_key")
+    key, stay_id, stay_key = (free_name(docs, n) for n in ("text_key", "stay_id", "stay_key"))
     alone = lambda name: F.when(F.col("class").isNull(), F.col(name))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_key")).alias("first")
     stay = _grouped(docs, percent, BLOCK).groupBy("class", alone("doc_id").alias("own_id"), alone("text_key").alias("own_key")).agg(first) \
-        .select(F.col("first.doc_id").alias("stay_id"), F.col("first.text_key").alias("stay_key"))
+        .select(F.col("first.doc_id").alias(stay_id), F.col("first.text_key").alias(stay_key))
     keyed = docs.withColumn(key, F.xxhash64("text"))
-    kept = keyed.join(stay, keyed.doc_id.eqNullSafe(F.col("stay_id")) & (F.col(key) == F.col("stay_key")), "left_semi")
+    kept = keyed.join(stay, keyed.doc_id.eqNullSafe(F.col(stay_id)) & (F.col(key) == F.col(stay_key)), "left_semi")
     return kept.dropDuplicates(["doc_id", key]).drop(key)
 
 

@@ -26,6 +26,8 @@ from tokenscope.llm.tables import read
 
 LENGTHS = (4096, 8192, 16384, 32768)
 ROUND = 200_000          # pieces packed together
+#: Most bytes of documents that are packed together.
+ROUND_BYTES = 64 << 20
 #: Tokens at which attention costs as much as all other layers, and the fixed cost of a sequence in tokens.
 ATTENTION, OVERHEAD = 32768, 256
 
@@ -78,7 +80,7 @@ def pack(sizes: np.ndarray, lengths: tuple[int, ...] = LENGTHS) -> tuple[np.ndar
     return number, start, np.array(lengths)[np.searchsorted(lengths, used)] if used else np.zeros(0, np.int64)
 
 
-def pack_documents(docs: DataFrame, size: Column | None = None, lengths: tuple[int, ...] = LENGTHS) -> DataFrame:
+def pack_documents(docs: DataFrame, size: Column | None = None, lengths: tuple[int, ...] = LENGTHS, contents: bool = False) -> DataFrame:
     """Where each document goes: one row per piece of a document.
 
     ``size`` gives a document's tokens; by default these are the bytes of ``text`` and one end mark, as for
@@ -87,11 +89,19 @@ def pack_documents(docs: DataFrame, size: Column | None = None, lengths: tuple[i
     piece's first token in the sequence) and ``sequence_length``. Null texts count as empty and sizes under 1
     as 1; repeated rows are packed as often as they occur; other columns are ignored; an empty table gives
     an empty table.
+
+    With ``contents`` (for sizes in bytes only) each piece also has its ``content``: the bytes of the text that it
+    holds. In order of ``start``, with an end mark wherever ``n_tokens`` has one more, they are the sequence.
     """
+    if contents and size is not None:
+        raise ValueError("contents are cut by bytes, so their size can't be given")
     size = F.coalesce(F.octet_length("text"), F.lit(0)) + 1 if size is None else F.coalesce(size, F.lit(1))
     longest = max(lengths)
 
-    def place(ids: pa.Array, sizes: np.ndarray, first: int) -> tuple[pa.RecordBatch, int]:
+    names = ["doc_id", "piece", "n_tokens", "sequence", "start", "sequence_length"]
+
+    def place(batches: list[pa.RecordBatch], first: int) -> tuple[pa.RecordBatch, int]:
+        ids, sizes = _joined(batches)
         sizes = np.maximum(sizes, 1)
         pieces = -(-sizes // longest)
         row = np.repeat(np.arange(len(sizes)), pieces)
@@ -99,23 +109,28 @@ def pack_documents(docs: DataFrame, size: Column | None = None, lengths: tuple[i
         tokens = np.minimum(sizes[row] - piece * longest, longest)
         number, start, length = pack(tokens, lengths)
         columns = [ids.take(pa.array(row)), *(pa.array(x, pa.int64()) for x in (piece, tokens, number + first, start, length[number]))]
-        return pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "n_tokens", "sequence", "start", "sequence_length"]), first + len(length)
+        if not contents:
+            return pa.RecordBatch.from_arrays(columns, names), first + len(length)
+        texts = [x or b"" for batch in batches for x in batch["content"].to_pylist()]
+        parts = [texts[i][p * longest:(p + 1) * longest] for i, p in zip(row.tolist(), piece.tolist())]
+        return pa.RecordBatch.from_arrays([*columns, pa.array(parts, pa.binary())], [*names, "content"]), first + len(length)
 
     def pack_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, rows, first = [], 0, TaskContext.get().partitionId() << 40
         for batch in batches:
             held.append(batch)
             rows += len(batch)
-            if rows >= ROUND:
-                out, first = place(*_joined(held), first)
+            if rows >= ROUND or sum(b.nbytes for b in held) >= ROUND_BYTES:
+                out, first = place(held, first)
                 yield out
                 held, rows = [], 0
         if rows:
-            yield place(*_joined(held), first)[0]
+            yield place(held, first)[0]
 
     kind = dict(docs.dtypes)["doc_id"]
-    schema = f"doc_id {kind}, piece long, n_tokens long, sequence long, start long, sequence_length long"
-    return docs.select("doc_id", size.cast("long").alias("size")).mapInArrow(pack_part, schema)
+    schema = f"doc_id {kind}, piece long, n_tokens long, sequence long, start long, sequence_length long" + ", content binary" * contents
+    content = [F.col("text").cast("binary").alias("content")] * contents
+    return docs.select("doc_id", size.cast("long").alias("size"), *content).mapInArrow(pack_part, schema)
 
 
 def _joined(batches: list[pa.RecordBatch]) -> tuple[pa.Array, np.ndarray]:

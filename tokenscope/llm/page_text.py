@@ -74,7 +74,7 @@ def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html") ->
     nameless host. Repeated rows get equal texts. A column named ``text`` is replaced. An empty table
     gives an empty table.
     """
-    page, host, key = (free_name(pages, n) for n in ("page", "host", "page_key"))
+    page, host, key, cut_nodes, main_left = (free_name(pages, n) for n in ("page", "host", "page_key", "cut_nodes", "main_left"))
     kept = [c for c in pages.columns if c not in (html, "text")]
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,11 +89,11 @@ def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html") ->
     own: Column = F.col(f"{page}.digest")
     found = parsed.select(F.col(host).alias("host"), own.alias(key), F.explode(F.col(f"{page}.nodes.node")).alias("node")).distinct()
     # Written down, so that its real size decides whether the pages have to be shuffled to meet it.
-    cut = materialize(found.join(low, ["host", "node"]).groupBy(F.col("host").alias(host), key).agg(F.collect_set("node").alias("_cut")), "cut-branches")
+    cut = materialize(found.join(low, ["host", "node"]).groupBy(F.col("host").alias(host), key).agg(F.collect_set("node").alias(cut_nodes)), "cut-branches")
     judged = parsed.withColumn(key, own).join(cut, [host, key], "left")
-    good = lambda b: ~F.coalesce(F.arrays_overlap(b["nodes"], "_cut"), F.lit(False))
-    judged = judged.withColumn("_main_left", F.exists(f"{page}.blocks", lambda b: b["main"] & good(b)))
-    stays = F.filter(f"{page}.blocks", lambda b: good(b) | b["main"] & ~F.col("_main_left"))
+    good = lambda b: ~F.coalesce(F.arrays_overlap(b["nodes"], cut_nodes), F.lit(False))
+    judged = judged.withColumn(main_left, F.exists(f"{page}.blocks", lambda b: b["main"] & good(b)))
+    stays = F.filter(f"{page}.blocks", lambda b: good(b) | b["main"] & ~F.col(main_left))
     return judged.select(*kept, F.array_join(F.transform(stays, lambda b: b["text"]), "\n").alias("text"))
 
 

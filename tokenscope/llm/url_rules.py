@@ -73,7 +73,7 @@ def apply_url_rules(pages: DataFrame, rules: DataFrame, url: str = "url", otherw
     pages or rules is fine.
     """
     host, path = address(F.col(url))
-    key, own = free_name(pages, "host_key"), free_name(pages, "path_key")
+    key, own, fits = (free_name(pages, n) for n in ("host_key", "path_key", "fitting_rule"))
     parsed = pages.withColumns({key: host, own: path})
     stacks = _rule_stacks(rules)
     # Parent domains with more labels than any rule can't match.
@@ -81,10 +81,10 @@ def apply_url_rules(pages: DataFrame, rules: DataFrame, url: str = "url", otherw
     labels = F.reverse(F.split(key, r"\."))
     parents = F.sequence(F.lit(1), F.least(F.size(labels), F.lit(deepest)))
     entries = parsed.select(key, own).distinct().select(key, own, F.explode(F.transform(parents, lambda n: _sort_key(F.slice(labels, F.lit(1), n), F.col(own)))).alias("key"))
-    found = entries.join(_sweep(entries.select("key").distinct(), stacks), "key").groupBy(key, own).agg(F.max("rule").alias("_found"))
+    found = entries.join(_sweep(entries.select("key").distinct(), stacks), "key").groupBy(key, own).agg(F.max("rule").alias(fits))
     judged = parsed.join(found, [key, own], "left")
     kept = [c for c in pages.columns if c.lower() not in ("host", "path", "rule", "verdict")]
-    return judged.select(*kept, F.col(key).alias("host"), F.col(own).alias("path"), F.col("_found.rule").alias("rule"), F.coalesce("_found.verdict", F.lit(otherwise)).alias("verdict"))
+    return judged.select(*kept, F.col(key).alias("host"), F.col(own).alias("path"), F.col(f"{fits}.rule").alias("rule"), F.coalesce(f"{fits}.verdict", F.lit(otherwise)).alias("verdict"))
 
 
 def filter_urls(spark, folder: str) -> DataFrame:
