@@ -24,28 +24,35 @@ from tokenscope.session import build_session
 
 
 def quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that aren't too short or repetitive."""
+    """Documents that aren't too short or repetitive; those without text go too. Repeated rows are judged alike."""
     return drop_repetitive(docs)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies, which share four fifths of their shingles or more."""
+    """One document of each group of near copies, which share four fifths of their shingles or more.
+
+    Of repeated rows one stays. Texts without words have no copies but repeated rows.
+    """
     return drop_near_duplicates(docs, percent=80)
 
 
 def shared_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, without passages that occur more than once."""
-    return remove_repeated(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    """All documents, without passages that occur more than once. Null texts stay null; ``n_chars``, if there is one, follows the text."""
+    left = remove_repeated(docs.select(F.struct(*[c for c in docs.columns if c != "text"]).alias("row"), "doc_id", "text"))
+    row = {c: F.col("row")[c] for c in docs.columns if c != "text"} | {"text": F.col("text")}
+    if "n_chars" in row:
+        row["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return left.select(*[row[c].alias(c) for c in docs.columns])
 
 
 def benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that hold no benchmark question."""
+    """Documents that hold no benchmark question. Null and empty texts hold none."""
     return drop_leaks(docs, read(spark, folder, "benchmark"))
 
 
 def sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The place of each document in training sequences."""
-    return pack_documents(docs)
+    """Training sequences: the bytes of each piece of a document, and its place. An empty text is an end mark only."""
+    return pack_documents(docs, contents=True)
 
 
 STAGES = [
@@ -58,7 +65,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """All stages over the documents of a folder."""
+    """All stages over the documents of a folder: the pieces of the training sequences, with their contents.
+
+    Any columns beside ``doc_id`` and ``text`` are kept until the last stage. An empty table gives an empty table.
+    """
     docs = read(spark, folder, "documents")
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, folder), name)
