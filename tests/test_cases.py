@@ -72,6 +72,16 @@ def test_limit_episodes_cross_midnight_and_end_at_resets(spark):
         (1, naive(20), naive(25), naive(30), 2, 99.0), (2, naive(30), naive(30), naive(31), 1, 95.0), (3, naive(80), naive(80), None, 1, 100.0)]
 
 
+def test_forecast_starts_at_the_last_reset(spark):
+    at = lambda hour: dt.datetime(2026, 12, 1, tzinfo=UTC) + dt.timedelta(hours=hour)
+    series = {"grows": [(1, 80.0, at(20)), (22, 10.0, at(48)), (26, 30.0, at(48))],  # 5 points an hour, 14 hours to go, reset in 22
+              "slow": [(1, 10.0, at(20)), (11, 20.0, at(20))], "falls": [(1, 50.0, None), (2, 40.0, None)], "full": [(3, 100.0, None)],
+              "open": [(1, 0.0, None), (3, 50.0, None), (4, None, None)]}
+    rows = [(f"{q}{h}", "a", "claude", q, "p", at(h), u, None, None, r, "{}", at(h)) for q, samples in series.items() for h, u, r in samples]
+    got = {r.quota_name: (r.pace, r.hours_left, r.runs_out) for r in quotas.quota_forecast(spark.createDataFrame(rows, SAMPLES)).collect()}
+    assert got == {"grows": (5.0, 14.0, True), "slow": (1.0, 80.0, False), "falls": (-10.0, None, False), "full": (None, 0.0, True), "open": (25.0, 2.0, True)}
+
+
 def test_costs_by_home_count_sessions_once(spark):
     tokens = "input_tokens long, output_tokens long, cached_tokens long, reasoning_tokens long, thoughts_tokens long, tool_tokens long, total_tokens long"
     rows = [("/h/a/.codex/x/.claude/y", "s1", "codex", "M", 10, 1, 4, 0, 0, 0, 11), ("/h/a/.codex/z", "s1", "codex", "m", 5, 1, 0, 0, 0, 0, 6),

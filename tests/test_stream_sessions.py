@@ -27,14 +27,16 @@ def test_any_order_of_arrival_gives_the_same_tables(spark, data_root, tmp_path):
     lines = {f: spark.createDataFrame([("gemini", f, i, json.dumps(r)) for i, r in enumerate(records)], "provider_id string, source_file string, line_no int, line string")
              for f, records in FILES.items()}
     results = []
-    for k, order in enumerate([list(FILES), list(FILES)[::-1]]):
+    a, b, c, projects = FILES
+    for k, order in enumerate([[(a, b, c), (projects,)], [(projects, b), (c, a)]]):
         folder = str(tmp_path / f"tables{k}")
         for name in ("token_usage", "agent_sessions", "provider_settings"):
             stored = spark.read.parquet(table_path(f"{data_root}/sf0.001", name))
             (stored if name == "provider_settings" else stored.limit(0)).write.parquet(table_path(folder, name))
         out, checkpoint = f"{tmp_path}/out{k}", f"{tmp_path}/checkpoint{k}"
-        for file in order:  # one micro-batch and one restart per file
-            lines[file].coalesce(1).write.mode("append").parquet(table_path(folder, "file_lines"))
+        for files in order:  # the stream stops and starts again between them
+            for file in files:
+                lines[file].coalesce(1).write.mode("append").parquet(table_path(folder, "file_lines"))
             log_ingest.start_log_ingest(spark, folder, out, checkpoint).awaitTermination()
         sessions = log_ingest.ingested_sessions(spark, out, spark.read.parquet(table_path(folder, "agent_sessions")))
         usage = log_ingest.ingested_usage(spark, out, [table_path(folder, "token_usage")])

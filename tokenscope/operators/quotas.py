@@ -268,11 +268,10 @@ def quota_history_chart(history: DataFrame, n: int = 200) -> DataFrame:
     return _labelled_series(downsample_quotas(history, n), "quota_name")
 
 
-def limit_episodes(samples: DataFrame, limit: float = 95.0) -> DataFrame:
-    """When each quota sat at its limit: runs of consecutive samples with ``limit`` percent used or more.
+def _with_neighbours(samples: DataFrame) -> DataFrame:
+    """Samples with a used percent (``s``), each with the one ``before`` and ``after`` it in its series, and its ``day``.
 
-    A run also ends at the quota's reset. Runs are found day by day and then joined over midnight, so a
-    series with very many samples is spread over many tasks.
+    Neighbours are found day by day and then joined over midnight, so a series with very many samples is spread over many tasks.
     """
     sample = F.struct("ts", "id", "used_percent", "resets_at")
     days = samples.where(F.col("used_percent").isNotNull()).select(*SERIES, F.to_date("ts").alias("day"), sample.alias("s"))
@@ -280,8 +279,17 @@ def limit_episodes(samples: DataFrame, limit: float = 95.0) -> DataFrame:
     edges = days.groupBy(*SERIES, "day").agg(F.min("s").alias("first"), F.max("s").alias("last")).select(
         *SERIES, "day", F.lag("last").over(by_day).alias("before"), F.lead("first").over(by_day).alias("after"))
     inside = Window.partitionBy(*SERIES, "day").orderBy("s")
-    near = days.join(edges, [*SERIES, "day"]).withColumns({
+    return days.join(edges, [*SERIES, "day"]).withColumns({
         "before": F.coalesce(F.lag("s").over(inside), "before"), "after": F.coalesce(F.lead("s").over(inside), "after")})
+
+
+def limit_episodes(samples: DataFrame, limit: float = 95.0) -> DataFrame:
+    """When each quota sat at its limit: runs of consecutive samples with ``limit`` percent used or more.
+
+    A run also ends at the quota's reset.
+    """
+    near = _with_neighbours(samples)
+    inside = Window.partitionBy(*SERIES, "day").orderBy("s")
     goes_on = (F.col("before.used_percent") >= limit) & F.coalesce(F.col("s.ts") < F.col("before.resets_at"), F.lit(True))
     at_limit = near.where(F.col("s.used_percent") >= limit).withColumn("starts", 1 - F.coalesce(goes_on, F.lit(False)).cast("int"))
     # Part 0 of a day goes on with the last run of an earlier day.
@@ -292,3 +300,18 @@ def limit_episodes(samples: DataFrame, limit: float = 95.0) -> DataFrame:
         F.min("started_at").alias("started_at"), F.max("last").alias("last"), F.sum("n").alias("sample_count"), F.max("peak").alias("peak_used")
     ).select(*SERIES, "episode_no", "started_at", F.col("last.s.ts").alias("last_seen_at"),
              F.least("last.s.resets_at", "last.after.ts").alias("ended_at"), "sample_count", "peak_used")
+
+
+def quota_forecast(samples: DataFrame) -> DataFrame:
+    """Which quotas run out before they reset, if use goes on as it did since the last reset.
+
+    One row per series: its last sample, the ``pace`` in percentage points per hour, the ``hours_left`` until all is used
+    (null when use doesn't grow) and ``runs_out``. A reset lies before the first sample at or after the ``resets_at`` of the one before.
+    """
+    near = _with_neighbours(samples)
+    series = near.groupBy(*SERIES).agg(F.max("s").alias("last"), F.coalesce(F.max(F.when(F.col("s.ts") >= F.col("before.resets_at"), F.col("s"))), F.min("s")).alias("start"))
+    hours = (F.unix_micros("last.ts") - F.unix_micros("start.ts")) / 3.6e9
+    left = F.when(F.col("used_percent") >= 100, F.lit(0.0)).when(F.col("pace") > 0, (100 - F.col("used_percent")) / F.col("pace"))
+    until_reset = (F.unix_micros("resets_at") - F.unix_micros("ts")) / 3.6e9
+    paced = series.select(*SERIES, "last.ts", "last.used_percent", "last.resets_at", F.when(hours > 0, (F.col("last.used_percent") - F.col("start.used_percent")) / hours).alias("pace"))
+    return paced.withColumn("hours_left", left).withColumn("runs_out", F.col("hours_left").isNotNull() & F.coalesce(F.col("hours_left") < until_reset, F.lit(True)))

@@ -225,6 +225,11 @@ def quota_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return quotas.quota_alerts(quotas.visible_quotas(quotas.latest_quotas(Tables(spark, folder).quota_samples)))
 
 
+def quota_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Which quotas run out before they reset, from the pace since the last reset."""
+    return quotas.quota_forecast(Tables(spark, folder).quota_samples)
+
+
 def quota_limit_episodes(spark: SparkSession, folder: str) -> DataFrame:
     """When and how long each account sat at a quota's limit."""
     return quotas.limit_episodes(Tables(spark, folder).quota_samples)
