@@ -16,7 +16,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tokenscope.llm.tables import groups_for
+from tokenscope.llm.tables import groups_for, materialize
 
 BLOCK_TOKENS = 1 << 19
 
@@ -61,15 +61,17 @@ def document_lengths(files: DataFrame, end_mark: int, width: int = 2, block: int
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([file]), pa.array([i], pa.int32()), pa.array([len(tokens)], pa.int64()), pa.array([found], pa.list_(pa.int64()))], ["file", "block", "tokens", "ends"])
 
-    marks = blocks.mapInArrow(search, "file string, block int, tokens long, ends array<long>")
+    marks = materialize(blocks.mapInArrow(search, "file string, block int, tokens long, ends array<long>"), "end-marks")
+    # Only one short row per block goes through the windows; the end marks stay where they were found.
     offset = F.col("block").cast("long") * block
     before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     later = Window.partitionBy("file").orderBy("block").rowsBetween(1, 1)
-    known = marks.withColumns({
-        "ends": F.transform("ends", lambda e: e + offset), "total": offset + F.col("tokens")}).withColumns({
-        "done": F.coalesce(F.sum(F.size("ends")).over(before), F.lit(0)),
-        "from": F.coalesce(F.max(F.array_max("ends")).over(before) + 1, F.lit(0)),
-        "last": F.count(F.lit(1)).over(later) == 0})
+    totals = marks.select("file", "block", (offset + F.col("tokens")).alias("total"), F.size("ends").alias("n"), (F.array_max("ends") + offset).alias("top")).select(
+        "file", "block", "total",
+        F.coalesce(F.sum("n").over(before), F.lit(0)).alias("done"),
+        F.coalesce(F.max("top").over(before) + 1, F.lit(0)).alias("from"),
+        (F.count(F.lit(1)).over(later) == 0).alias("last"))
+    known = marks.select("file", "block", F.transform("ends", lambda e: e + offset).alias("ends")).join(totals, ["file", "block"])
     # The end of the file closes a document that has no end mark.
     unfinished = F.col("last") & (F.coalesce(F.array_max("ends") + 1, F.col("from")) < F.col("total"))
     ends = F.when(unfinished, F.concat("ends", F.array("total"))).otherwise(F.col("ends"))
