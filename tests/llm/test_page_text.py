@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import math
+import random
+from collections import Counter
+
 from tokenscope.llm.page_blocks import page_blocks
-from tokenscope.llm.page_text import extract_main_text
+from tokenscope.llm.page_text import _PAGE_TYPE, LEAST_IMPORTANCE, extract_main_text, page_summary, unimportant_nodes
 
 
 def texts(page):
@@ -54,12 +58,48 @@ def test_repeated_branches_go_and_copies_count_once(spark):
     assert extract_main_text(pages.limit(0)).count() == 0
 
 
-def test_repeated_and_linked_branches_inside_articles_go(spark):
+def test_articles_stay_whole_whatever_their_names_and_neighbours(spark):
     def page(i):
-        return f"""<article id=post-{i}><h1>Title {i}</h1><div class=x1>Call us today</div><p>Story {i}</p><h2>Sources</h2><p>More {i}</p>
-            <ul><li><a href=/>Link {i}</a></ul></article>"""
+        return f"""<div class=x0>Call us today</div><article id=post-{i}><h1>Title {i}</h1><blockquote>The same saying</blockquote><p>Story {i}</p><div class=ad-box>Buy {i}</div>
+            <section id=search-results class=login-guide><h2 id=related>Found</h2></section><div class="cookie-notice">Cookies</div>
+            <ul class=books><li><a href=/>Book {i}</a></ul><section class=post-comments>Reader</section></article>"""
+
+    hosts = {"a": 9, "b": 4, "c": 2, "d": 1}
+    rows = [(f"{host}{i}", f"http://{host}.org/", page(i)) for host, n in hosts.items() for i in range(n)]
+    got = {r.page: r.text for r in extract_main_text(spark.createDataFrame(rows, "page string, url string, html string")).collect()}
+    for name, text in got.items():
+        i = name[1:]
+        assert text.removeprefix("Call us today\n") == f"Title {i}\nThe same saying\nStory {i}\nFound\nBook {i}"
+        assert text.startswith("Call") == (name == "d0")  # a notice shows as one as soon as another page has it
+
 
-    rows = [(i, "http://a.org/", page(i)) for i in range(9)] + [(i, "http://b.org/", f"<article><p>Same text</p></article><p>{i}</p>") for i in range(20, 29)]
+def test_a_page_is_never_left_without_its_text(spark):
+    rows = [(i, "http://a.org/", f"<div class=x><a href=/>Link {i}</a></div>") for i in range(6)]
     got = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
-    assert all(got[i] == f"Title {i}\nStory {i}\nSources\nMore {i}" for i in range(9))
-    assert all(got[i] == f"Same text\n{i}" for i in range(20, 29))  # an article never goes as a whole
+    assert got == {i: f"Link {i}" for i in range(6)}
+
+
+def test_branches_are_judged_by_the_entropies_of_their_shapes_and_contents(spark):
+    rng = random.Random(4)
+    pages = [tuple(tuple(rng.choice("abcdef"[:k]) for _ in range(rng.choice((1, 1, 1, k)))) for k in (1, 2, 3, 6)) for _ in range(60)]
+    pages += [(("a",), ("a",), ("a",), (f"own {i}",)) for i in range(40)]
+    source = ["".join(f"<div class=x{n}>{''.join(f'<p>{t}</p>' for t in texts)}</div>" for n, texts in enumerate(page)) for page in pages]
+    summaries = [page_summary(page_blocks(x)) for x in source]
+    frame = spark.createDataFrame([("h", s) for s in summaries], f"host string, page {_PAGE_TYPE}")
+    got = {r.node for r in unimportant_nodes(frame).collect()}
+
+    def entropy(values):
+        counts = Counter(values).values()
+        return -sum(n / len(values) * math.log(n / len(values)) for n in counts) / math.log(len(values))
+
+    different = sorted(set(pages))
+    low = {n for n in range(4) if (entropy([len(p[n]) for p in different]) + entropy([tuple(sorted(p[n])) for p in different])) / 2 < LEAST_IMPORTANCE}
+    assert 0 < len(low) < 4
+    outer = {n: next(b.branch.above.node for b in page_blocks(source[0]) if b.branch.above.node == page_blocks(f"<div class=x{n}><p>t")[0].branch.above.node) for n in range(4)}
+    assert {n for n in range(4) if outer[n] in got} == low
+
+
+def test_deep_pages_take_time_in_proportion():
+    for page in ("<div>word" * 100_000, "<form><div class=share>" * 50_000 + "<article>word", "<b>" * 50_000 + "</i>" * 50_000 + "word"):
+        summary = page_summary(page_blocks(page))
+        assert summary["blocks"][-1]["text"] == "word" and len(summary["nodes"]) <= 100_000
